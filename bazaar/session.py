@@ -43,3 +43,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the checkpoint folder for an intermediate table."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/bazaar-{label}-{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``bazaar`` importable in Python workers (for the pandas-based steps).
+
+    On a cluster, pass the package with ``--py-files``; this helper zips the
+    installed package once per SparkContext and adds it with ``addPyFile``
+    for sessions started without it.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_bazaar_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="bazaar-pyfiles-")
+    archive = os.path.join(folder, "bazaar.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(base, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._bazaar_shipped = True

@@ -17,8 +17,12 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPO_ROOT, os.environ.get("PYTHONPATH")]))
     scratch = tempfile.mkdtemp(prefix="bazaar-tests-")
     session = (
         SparkSession.builder.master("local[*]")
