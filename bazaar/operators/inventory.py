@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators.orders import accepted_lines
 from bazaar.operators.pos import distinct_requests
-from bazaar.operators.stock_fold import DEFAULT_MAX_GROUP_ROWS, fold_events, opening_balances
+from bazaar.operators.stock_fold import fold_events, opening_balances
 
 #: Sale requests sort after every cart line that shares their seq.
 _SALE_SUB = 1 << 40
@@ -28,7 +28,6 @@ def inventory_drift(products: DataFrame, stock: DataFrame) -> DataFrame:
 
 def combined_stock_replay(
     carts: DataFrame, products: DataFrame, sale_requests: DataFrame, stock: DataFrame,
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Replay accepted web checkouts and till requests together against one balance per SKU.
 
@@ -46,7 +45,7 @@ def combined_stock_replay(
         "product_id", "seq", F.lit(_SALE_SUB).cast("bigint").alias("sub"), "quantity", F.lit(False).alias("forced")
     )
     opening = opening_balances(stock)
-    decisions, closing = fold_events(cart_events.unionByName(sale_events), opening, max_group_rows)
+    decisions, closing = fold_events(cart_events.unionByName(sale_events), opening)
     counts = decisions.where(~F.col("forced")).groupBy("product_id").agg(
         F.count(F.when(F.col("accepted"), 1)).alias("accepted_sales"),
         F.count(F.when(~F.col("accepted"), 1)).alias("rejected_sales"),

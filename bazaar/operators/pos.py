@@ -15,7 +15,7 @@ from bazaar.functions import json_body as jb
 from bazaar.functions.text import format_code
 from bazaar.operators import changes
 from bazaar.operators.codes import SALE_PREFIX, next_id_base, number_batch, sale_code_base
-from bazaar.operators.stock_fold import DEFAULT_MAX_GROUP_ROWS, fold_events, opening_balances
+from bazaar.operators.stock_fold import fold_events, opening_balances
 
 REJECTED = "insufficient_stock_or_unknown_product"
 
@@ -31,7 +31,7 @@ def distinct_requests(sale_requests: DataFrame) -> DataFrame:
 
 
 def admit_sales(
-    sale_requests: DataFrame, stock: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS
+    sale_requests: DataFrame, stock: DataFrame, partitions: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Judge every sale request in arrival order against a running balance per SKU.
 
@@ -47,7 +47,7 @@ def admit_sales(
         "product_id", "seq", F.lit(0).cast("bigint").alias("sub"), "quantity", F.lit(False).alias("forced")
     )
     opening = opening_balances(stock)
-    decisions, closing = fold_events(events, opening, max_group_rows)
+    decisions, closing = fold_events(events, opening, partitions)
     outcomes = decisions.select(
         "seq", "product_id", "quantity",
         F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit(REJECTED)).alias("outcome"),
@@ -70,7 +70,6 @@ def admit_sales(
 
 def record_sales(
     sale_requests: DataFrame, stock: DataFrame, pos_sales: DataFrame,
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Admit requests and turn the accepted ones into coded sales.
 
@@ -80,7 +79,7 @@ def record_sales(
     order, employee and customer as sent (NULL as ''), ``total_price`` as sent
     (NULL as 0.00), and ``sale_date = created_at = received_at``.
     """
-    outcomes, closing = admit_sales(sale_requests, stock, max_group_rows)
+    outcomes, closing = admit_sales(sale_requests, stock)
     requests = distinct_requests(sale_requests)
     accepted = requests.join(outcomes.where(F.col("outcome") == "accepted").select("seq"), "seq", "left_semi")
     numbered = number_batch(accepted)

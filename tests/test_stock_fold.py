@@ -62,9 +62,9 @@ def _brute_admit(requests: pd.DataFrame, stock: pd.DataFrame) -> dict[int, tuple
     return out
 
 
-def _check_admission(spark, root, max_group_rows):
+def _check_admission(spark, root, partitions=None):
     t = ShopTables(spark, root)
-    outcomes, closing = pos.admit_sales(t.sale_requests, t.stock, max_group_rows=max_group_rows)
+    outcomes, closing = pos.admit_sales(t.sale_requests, t.stock, partitions=partitions)
     got = {r["seq"]: (r["outcome"], r["balance_after"]) for r in outcomes.collect()}
     want = _brute_admit(t.sale_requests.toPandas(), t.stock.toPandas())
     assert got == want
@@ -72,18 +72,25 @@ def _check_admission(spark, root, max_group_rows):
 
 
 def test_admit_sales_matches_replay(spark, sf001):
-    _check_admission(spark, sf001, 2_000_000)
+    _check_admission(spark, sf001)
 
 
-def test_admit_sales_in_levels_matches_replay(spark, sf0001):
-    # A tiny group bound forces many seq-range levels.
-    _check_admission(spark, sf0001, 500)
+def test_admit_sales_carries_balances_across_small_batches(spark, sf0001):
+    # Tiny Arrow batches split every product's events over many batches.
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        _check_admission(spark, sf0001, partitions=1)
+        _check_admission(spark, sf0001, partitions=13)
+    finally:
+        spark.conf.set(key, before)
 
 
 def test_admit_sales_on_odd_rows(spark):
     import os
 
-    _check_admission(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), 2_000_000)
+    _check_admission(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
 
 
 def test_stock_is_conserved(spark, sf001):
