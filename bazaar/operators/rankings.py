@@ -131,3 +131,99 @@ def approx_best_sellers(
     return estimates.orderBy(F.col("units_estimate").desc(), F.col("product_id")).limit(k).select(
         "product_id", F.col("units_estimate").cast("bigint")
     )
+
+
+def _positions(last: "F.Column") -> "F.Column":
+    return F.when(last >= 1, F.sequence(F.lit(1).cast("bigint"), last.cast("bigint"))).otherwise(
+        F.array().cast("array<bigint>")
+    )
+
+
+def best_sellers_as_of_requests(
+    products: DataFrame, web_orders: DataFrame, order_lines: DataFrame, requests: DataFrame
+) -> DataFrame:
+    """Best sellers for many requests, each as of its own instant and look-back.
+
+    ``requests`` has ``seq``, ``as_of`` (timestamp), ``days`` and ``limit``
+    (0 or less: every product).  Sold units per product are summed per order
+    day once, and turned into per-product suffix sums over days (a product
+    has at most one row per day, so each window is small).  A request then
+    reads, by equi-join on its cut-off day, the suffix after that day plus the
+    exact part of the cut-off day itself.  Unsold products fill each list
+    from one numbered catalog order, joined by position, so the work grows
+    with the rows returned.  One row per returned product: ``seq``, ``rank``,
+    ``product_id``, ``sold_in_range``.
+    """
+    sold_orders = web_orders.where(F.col("status").isin(*SOLD_STATUSES)).select(
+        F.col("id").alias("order_id"), F.col("created_at").alias("at")
+    )
+    lines = order_lines.select("order_id", "product_id", "quantity").join(sold_orders, "order_id")
+    exact = lines.groupBy("product_id", "at").agg(F.sum("quantity").alias("q")).withColumn("day", F.to_date("at"))
+    daily = exact.groupBy("product_id", "day").agg(F.sum("q").alias("q"))
+
+    asks = requests.select(
+        "seq", "limit", (F.col("as_of") - F.make_dt_interval(F.col("days"))).alias("cutoff")
+    ).withColumn("cut_day", F.to_date("cutoff"))
+    first_day = asks.agg(F.min("cut_day").alias("d")).first()["d"]
+    if first_day is None:
+        return requests.sparkSession.createDataFrame([], "seq bigint, rank bigint, product_id string, sold_in_range bigint")
+
+    # Dense per-product days from the first day any request looks after, to the
+    # product's last sale day, each with the units sold on or after that day.
+    spans = daily.groupBy("product_id").agg(F.max("day").alias("last_day"))
+    dense = spans.select(
+        "product_id",
+        F.explode(F.sequence(F.lit(first_day), F.greatest(F.col("last_day"), F.lit(first_day)))).alias("day"),
+    ).join(daily, ["product_id", "day"], "left")
+    suffix = dense.withColumn(
+        "after",
+        F.sum(F.coalesce("q", F.lit(0))).over(
+            Window.partitionBy("product_id").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, 0)
+        ),
+    ).select("product_id", F.date_sub("day", 1).alias("cut_day"), "after")
+    later = asks.join(suffix, "cut_day").select("seq", "product_id", F.col("after").alias("units"))
+    same_day = asks.join(exact.withColumnRenamed("day", "cut_day"), "cut_day").where(
+        F.col("at") >= F.col("cutoff")
+    ).select("seq", "product_id", F.col("q").alias("units"))
+    sold = later.unionByName(same_day).groupBy("seq", "product_id").agg(F.sum("units").alias("sold_in_range")).where(
+        F.col("sold_in_range") > 0
+    )
+
+    from bazaar.operators.numbering import number_rows
+
+    recent = [F.col("updated_at").desc_nulls_first(), F.col("id").desc()]
+    catalog = products.select("product_id", "id", "updated_at")
+    ordered = number_rows(catalog, recent, "pos")
+    total = ordered.count()
+    wanted = asks.select(
+        "seq", "limit",
+        F.explode(_positions(F.when(F.col("limit") > 0, F.least(F.col("limit"), F.lit(total))).otherwise(F.lit(total))))
+        .alias("pos"),
+    )
+    filler = wanted.join(ordered, "pos").select("seq", "product_id", F.lit(0).alias("sold_in_range"))
+    candidates = sold.join(catalog.select("product_id"), "product_id", "left_semi").unionByName(filler).groupBy(
+        "seq", "product_id"
+    ).agg(F.max("sold_in_range").cast("bigint").alias("sold_in_range"))
+    ranked = candidates.join(catalog, "product_id").join(asks.select("seq", "limit"), "seq").withColumn(
+        "rank",
+        F.row_number().over(Window.partitionBy("seq").orderBy(F.col("sold_in_range").desc(), *recent)),
+    )
+    kept = ranked.where((F.col("limit") <= 0) | (F.col("rank") <= F.col("limit")))
+    return kept.select("seq", F.col("rank").cast("bigint"), "product_id", "sold_in_range")
+
+
+def curated_for_requests(products: DataFrame, requests: DataFrame) -> DataFrame:
+    """Curated popular lists for many requests (``seq``, ``limit``), joined by position."""
+    from bazaar.operators.numbering import number_rows
+
+    popular = products.where(F.col("popular")).select("product_id", "id", "updated_at")
+    ordered = number_rows(popular, [F.col("updated_at").desc_nulls_first(), F.col("id").desc()], "rank")
+    total = ordered.count()
+    wanted = requests.select(
+        "seq",
+        F.explode(_positions(F.when(F.col("limit") > 0, F.least(F.col("limit"), F.lit(total))).otherwise(F.lit(total))))
+        .alias("rank"),
+    )
+    return wanted.join(ordered, "rank").select(
+        "seq", F.col("rank").cast("bigint"), "product_id", F.lit(0).cast("bigint").alias("sold_in_range")
+    )

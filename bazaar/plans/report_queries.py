@@ -55,3 +55,68 @@ r AS (SELECT d.day, p.product_id, COALESCE(u.units, 0)::BIGINT AS sold_in_range,
       FROM d CROSS JOIN products p LEFT JOIN u ON u.day = d.day AND u.product_id = p.product_id)
 SELECT day, rank::BIGINT AS rank, product_id, sold_in_range FROM r WHERE rank <= 12
 """
+
+
+def popular_requests(api_requests: DataFrame) -> DataFrame:
+    """Logged best-seller requests with mode, days and limit read from the query string."""
+    from pyspark.sql import functions as F
+
+    from bazaar.functions.query_string import query_int, query_param
+    from bazaar.sources.requests import requests_for
+
+    rows = requests_for(api_requests, "GET", "/popular")
+    return rows.select(
+        "seq",
+        F.col("received_at").alias("as_of"),
+        F.coalesce(query_param("query", "mode"), F.lit("auto")).alias("mode"),
+        F.coalesce(query_int("query", "days", 30), F.lit(30)).cast("int").alias("days"),
+        F.coalesce(query_int("query", "limit", 12), F.lit(12)).alias("limit"),
+    )
+
+
+def popular_log_replay_query(spark: SparkSession, root: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    t = ShopTables(spark, root)
+    requests = popular_requests(t.api_requests)
+    manual = rankings.curated_for_requests(t.products, requests.where(F.col("mode") == "manual"))
+    ranked = rankings.best_sellers_as_of_requests(
+        t.products, t.web_orders, t.order_lines, requests.where(F.col("mode") != "manual")
+    )
+    return manual.unionByName(ranked)
+
+
+POPULAR_LOG_REPLAY_SQL = """
+WITH r AS (
+    SELECT DISTINCT ON (seq) seq, received_at AS as_of,
+           COALESCE(TRY_CAST(regexp_extract(query, '(^|&)mode=([^&]*)', 2) AS VARCHAR), '') AS mode_raw,
+           query
+    FROM api_requests WHERE method = 'GET' AND route = '/popular'
+),
+p AS (
+    SELECT seq, as_of,
+           CASE WHEN regexp_matches(COALESCE(query, ''), '(^|&)mode=') THEN regexp_extract(query, '(^|&)mode=([^&]*)', 2) ELSE 'auto' END AS mode,
+           CASE WHEN regexp_matches(COALESCE(query, ''), '(^|&)days=[+-]?[0-9]+(&|$)') THEN CAST(regexp_extract(query, '(^|&)days=([+-]?[0-9]+)', 2) AS BIGINT) ELSE 30 END AS days,
+           CASE WHEN regexp_matches(COALESCE(query, ''), '(^|&)limit=[+-]?[0-9]+(&|$)') THEN CAST(regexp_extract(query, '(^|&)limit=([+-]?[0-9]+)', 2) AS BIGINT) ELSE 12 END AS lim
+    FROM r
+),
+l AS (SELECT l.product_id, l.quantity, o.created_at FROM order_lines l JOIN web_orders o ON o.id = l.order_id
+      WHERE o.status IN ('paid', 'shipped', 'completed')),
+u AS (SELECT p.seq, l.product_id, SUM(l.quantity) AS units FROM p JOIN l ON l.created_at >= p.as_of - to_days(CAST(p.days AS INTEGER))
+      WHERE p.mode <> 'manual' GROUP BY 1, 2),
+auto AS (
+    SELECT p.seq, p.lim, pr.product_id,
+           COALESCE(u.units, 0)::BIGINT AS sold_in_range,
+           row_number() OVER (PARTITION BY p.seq ORDER BY COALESCE(u.units, 0) DESC, pr.updated_at DESC NULLS FIRST, pr.id DESC) AS rank
+    FROM p CROSS JOIN products pr LEFT JOIN u ON u.seq = p.seq AND u.product_id = pr.product_id
+    WHERE p.mode <> 'manual'
+),
+manual AS (
+    SELECT p.seq, p.lim, pr.product_id, 0::BIGINT AS sold_in_range,
+           row_number() OVER (PARTITION BY p.seq ORDER BY pr.updated_at DESC NULLS FIRST, pr.id DESC) AS rank
+    FROM p JOIN products pr ON pr.popular WHERE p.mode = 'manual'
+)
+SELECT seq, rank::BIGINT AS rank, product_id, sold_in_range FROM auto WHERE lim <= 0 OR rank <= lim
+UNION ALL
+SELECT seq, rank::BIGINT AS rank, product_id, sold_in_range FROM manual WHERE lim <= 0 OR rank <= lim
+"""
