@@ -75,6 +75,16 @@ def curated_popular_query(spark: SparkSession, root: str) -> DataFrame:
     return catalog.curated_popular(ShopTables(spark, root).products, 12)
 
 
+def lookup_products_query(spark: SparkSession, root: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from bazaar.sources.requests import requests_for
+
+    t = ShopTables(spark, root)
+    keys = requests_for(t.api_requests, "GET", "/products/:id").select("seq", F.col("path_key").alias("key"))
+    return catalog.lookup_products(t.products, keys)
+
+
 def inventory_extract_query(spark: SparkSession, root: str) -> DataFrame:
     return catalog.inventory_extract(ShopTables(spark, root).products)
 
@@ -198,3 +208,17 @@ SELECT id, product_id, name, brand, category, gender, quantity, cost_price, sell
        recommended, popular, created_at, updated_at
 FROM products
 """
+
+LOOKUP_PRODUCTS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (seq) seq, path_key AS key FROM api_requests WHERE method = 'GET' AND route = '/products/:id'),
+c AS (
+    SELECT r.seq, r.key, p.*, row_number() OVER (
+        PARTITION BY r.seq ORDER BY CASE WHEN p.product_id = r.key THEN 0 ELSE 1 END, p.id) AS rn
+    FROM r LEFT JOIN products p ON p.product_id = r.key OR CAST(p.id AS VARCHAR) = r.key
+)
+SELECT seq, key, id IS NOT NULL AS found, id, product_id, name, brand, category, gender, sell_price AS price, original_price,
+       CASE WHEN id IS NULL THEN NULL ELSE {_DISCOUNT} END AS discount_percent,
+       CASE WHEN id IS NULL THEN NULL ELSE COALESCE(image, '') END AS image, popularity_score,
+       strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ') AS created_at, quantity AS stock
+FROM c WHERE rn = 1
+"""

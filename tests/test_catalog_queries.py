@@ -20,6 +20,7 @@ CASES = [
     ("recommended_products", cq.recommended_products_query, cq.RECOMMENDED_PRODUCTS_SQL),
     ("curated_popular", cq.curated_popular_query, cq.CURATED_POPULAR_SQL),
     ("inventory_extract", cq.inventory_extract_query, cq.INVENTORY_EXTRACT_SQL),
+    ("lookup_products", cq.lookup_products_query, cq.LOOKUP_PRODUCTS_SQL),
 ]
 
 
