@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bazaar.functions.text import trim_ws
+
 
 def query_param(query: Column | str, name: str) -> Column:
     """The decoded value of ``name`` in ``query``; NULL when absent."""
@@ -28,7 +30,7 @@ def query_param(query: Column | str, name: str) -> Column:
 def query_list(query: Column | str, name: str) -> Column:
     """Comma-separated list parameter, split, trimmed, blanks dropped; empty when absent."""
     raw = query_param(query, name)
-    parts = F.transform(F.split(F.coalesce(raw, F.lit("")), ","), lambda s: F.trim(s))
+    parts = F.transform(F.split(F.coalesce(raw, F.lit("")), ","), lambda s: trim_ws(s))
     return F.filter(parts, lambda s: s != F.lit(""))
 
 
