@@ -131,7 +131,10 @@ def sales_by_employee(staff: DataFrame, pos_sales: DataFrame) -> DataFrame:
         "employee_id", F.lit("found").alias("outcome"), "id", "customer_id", "product_id", "quantity",
         "total_price", "sale_date",
     )
-    idle = keys.join(pos_sales.select("employee_id"), "employee_id", "left_anti").select(
+    # Distinct sellers first (partially aggregated per task), so no employee's
+    # sales are shuffled to one place just to learn that the employee sold.
+    active = pos_sales.select("employee_id").distinct()
+    idle = keys.join(active, "employee_id", "left_anti").select(
         "employee_id", F.lit("not_found").alias("outcome"), F.lit(None).cast("bigint").alias("id"),
         F.lit(None).cast("string").alias("customer_id"), F.lit(None).cast("string").alias("product_id"),
         F.lit(None).cast("bigint").alias("quantity"), F.lit(None).cast("decimal(12,2)").alias("total_price"),
