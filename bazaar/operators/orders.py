@@ -67,16 +67,24 @@ def cart_lines(carts: DataFrame) -> DataFrame:
     )
 
 
-def judge_carts(carts: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+def judge_carts(
+    carts: DataFrame, products: DataFrame | None = None, catalog_lines: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Judge each distinct cart; returns ``(verdicts, lines)``.
 
     ``verdicts``: ``seq``, ``received_at``, ``user_id``, ``payment_method``,
     ``outcome`` and, for ``insufficient_stock``, ``product_id``,
     ``stock_left``, ``request_qty``.  ``lines``: every line of every distinct
-    cart with the catalog's name and price joined on.
+    cart with the catalog's name and price joined on.  Pass
+    ``catalog_lines`` (cart lines already carrying ``__sku``, ``__stock``,
+    ``__name``, ``__price``) to judge against another catalog state, such as
+    the catalog as it stood when each cart arrived.
     """
     unique = distinct_carts(carts)
-    lines = cart_lines(unique).join(catalog_lookup(products), F.col("product_id") == F.col("__sku"), "left")
+    if catalog_lines is None:
+        lines = cart_lines(unique).join(catalog_lookup(products), F.col("product_id") == F.col("__sku"), "left")
+    else:
+        lines = catalog_lines
     sku = F.coalesce(F.col("product_id"), F.lit(""))
     qty = F.coalesce(F.col("quantity"), F.lit(0))
     reason = (
@@ -118,9 +126,11 @@ def validate_carts(carts: DataFrame, products: DataFrame) -> DataFrame:
     return verdicts.select("seq", "outcome", "product_id", "stock_left", "request_qty")
 
 
-def accepted_lines(carts: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+def accepted_lines(
+    carts: DataFrame, products: DataFrame | None = None, catalog_lines: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """``(accepted_verdicts, priced_lines)`` for the accepted carts."""
-    verdicts, judged = judge_carts(carts, products)
+    verdicts, judged = judge_carts(carts, products, catalog_lines)
     accepted = verdicts.where(F.col("outcome") == "accepted")
     lines = judged.join(accepted.select("seq"), "seq", "left_semi").select(
         "seq", "line", "product_id",
