@@ -14,7 +14,7 @@ is no Python in the data path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Field kinds and the JSON types they accept.
@@ -118,3 +118,32 @@ def body_present(body: Column | str, name: str) -> Column:
     col = F.col(body) if isinstance(body, str) else body
     value = field_value(_as_map(col), name)
     return value.isNotNull() & (F.schema_of_variant(value) != F.lit("VOID"))
+
+
+def decoded(df: DataFrame, fields: dict[str, str], body: str = "body", out: str = "b") -> DataFrame:
+    """``df`` plus struct column ``out`` holding ``ok`` and the typed fields of ``body``.
+
+    Same result as :func:`decode_body`, computed in stages (parse once, pick
+    each field once, then check and type), so each body is parsed once per
+    row however many fields it has.  Spark keeps the stages apart because
+    re-inlining them would repeat the parse.
+    """
+    obj = "__jb_obj"
+    staged = df.withColumn(obj, _as_map(F.col(body)))
+    names = list(fields)
+    staged = staged.select("*", *[field_value(F.col(obj), name).alias(f"__jb_v{i}") for i, name in enumerate(names)])
+    staged = staged.select("*", *[F.schema_of_variant(F.col(f"__jb_v{i}")).alias(f"__jb_t{i}") for i in range(len(names))])
+    ok = F.col(obj).isNotNull()
+    values = []
+    for i, name in enumerate(names):
+        kind = fields[name]
+        value, vtype = F.col(f"__jb_v{i}"), F.col(f"__jb_t{i}")
+        absent = value.isNull() | (vtype == F.lit("VOID"))
+        ok = ok & (absent | _type_ok(vtype, kind))
+        sql_type = _SQL_TYPES[kind.rstrip("?")]
+        values.append(F.when(absent, _default(kind)).otherwise(_typed(value, kind)).cast(sql_type).alias(name))
+    staged = staged.select("*", ok.alias("__jb_ok"), *[v.alias(f"__jb_x{i}") for i, v in enumerate(values)])
+    struct = F.struct(F.col("__jb_ok").alias("ok"),
+                      *[F.when(F.col("__jb_ok"), F.col(f"__jb_x{i}")).alias(name) for i, name in enumerate(names)])
+    temps = [obj, "__jb_ok"] + [f"__jb_{p}{i}" for p in "vtx" for i in range(len(names))]
+    return staged.withColumn(out, struct).drop(*temps)

@@ -103,7 +103,7 @@ def upsert_outcomes(products: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def _decoded(requests: DataFrame, fields: dict[str, str]) -> DataFrame:
-    return requests.select("seq", "received_at", "path_key", jb.decode_body(F.col("body"), fields).alias("b"))
+    return jb.decoded(requests, fields).select("seq", "received_at", "path_key", "b")
 
 
 def _apply_edits(products: DataFrame, requests: DataFrame, fields: dict[str, str]) -> DataFrame:

@@ -338,8 +338,7 @@ def order_details_items_type() -> str:
 
 
 def _decoded_patches(requests: DataFrame) -> DataFrame:
-    return requests.select("seq", "received_at", integer_key().alias("__id"),
-                           jb.decode_body(F.col("body"), PATCH_FIELDS).alias("b"))
+    return jb.decoded(requests, PATCH_FIELDS).select("seq", "received_at", integer_key().alias("__id"), "b")
 
 
 def _patch_verdict() -> Column:

@@ -85,7 +85,7 @@ def lookup_customers(shoppers: DataFrame, requests: DataFrame) -> DataFrame:
 
 def match_customers_by_email(shoppers: DataFrame, requests: DataFrame) -> DataFrame:
     """Match login emails to accounts ignoring case (white space counts); lowest id wins."""
-    decoded = requests.select("seq", jb.decode_body(F.col("body"), EMAIL_FIELDS).alias("b"))
+    decoded = jb.decoded(requests, EMAIL_FIELDS).select("seq", "b")
     keyed = decoded.select("seq", F.col("b.ok").alias("__ok"), F.col("b.email").alias("email"),
                            F.lower(F.col("b.email")).alias("__key"))
     table = shoppers.withColumn("__lower", F.lower("email"))
@@ -106,7 +106,7 @@ def lookup_employees(staff: DataFrame, lookups: DataFrame, logins: DataFrame) ->
     Keys match ``employee_id`` exactly; passwords are not checked.
     """
     by_path = lookups.select("seq", F.col("path_key").alias("key"), F.lit(True).alias("__ok"))
-    decoded = logins.select("seq", jb.decode_body(F.col("body"), LOGIN_FIELDS).alias("b"))
+    decoded = jb.decoded(logins, LOGIN_FIELDS).select("seq", "b")
     by_body = decoded.select("seq", F.col("b.employee_id").alias("key"), F.col("b.ok").alias("__ok"))
     keyed = by_path.unionByName(by_body)
     matched = _first_match(keyed, staff, F.col("key"), F.col("employee_id"),
@@ -129,7 +129,7 @@ def signup_batch(requests: DataFrame) -> DataFrame:
 
 def customer_signups(requests: DataFrame) -> DataFrame:
     """Decoded sign-ups with ``ok``: false for bodies the shop rejects."""
-    return requests.select("seq", "received_at", jb.decode_body(F.col("body"), SIGNUP_FIELDS).alias("b"))
+    return jb.decoded(requests, SIGNUP_FIELDS).select("seq", "received_at", "b")
 
 
 def add_customers(shoppers: DataFrame, requests: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def append_customers(shoppers: DataFrame, new: DataFrame) -> DataFrame:
 
 def add_employees(staff: DataFrame, requests: DataFrame) -> DataFrame:
     """New staff rows for accepted requests, with EMP codes, hired on the request's UTC date."""
-    decoded = requests.select("seq", "received_at", jb.decode_body(F.col("body"), NEW_EMPLOYEE_FIELDS).alias("b"))
+    decoded = jb.decoded(requests, NEW_EMPLOYEE_FIELDS).select("seq", "received_at", "b")
     numbered = number_batch(decoded.where(F.col("b.ok")))
     code_base = employee_code_base(staff)
     id_base = next_id_base(staff)
@@ -185,7 +185,7 @@ def add_employees(staff: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def employee_signup_outcomes(requests: DataFrame) -> DataFrame:
-    decoded = requests.select("seq", jb.decode_body(F.col("body"), NEW_EMPLOYEE_FIELDS).alias("b"))
+    decoded = jb.decoded(requests, NEW_EMPLOYEE_FIELDS).select("seq", "b")
     return decoded.select("seq", F.when(F.col("b.ok"), "created").otherwise("invalid_body").alias("outcome"))
 
 
@@ -198,7 +198,7 @@ def append_employees(staff: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _decoded_edits(requests: DataFrame, fields: dict[str, str]) -> DataFrame:
-    return requests.select("seq", "received_at", "path_key", jb.decode_body(F.col("body"), fields).alias("b"))
+    return jb.decoded(requests, fields).select("seq", "received_at", "path_key", "b")
 
 
 def update_customers(shoppers: DataFrame, requests: DataFrame) -> DataFrame:

@@ -144,8 +144,7 @@ def sales_by_employee(staff: DataFrame, pos_sales: DataFrame) -> DataFrame:
 
 
 def _decoded_corrections(requests: DataFrame) -> DataFrame:
-    return requests.select("seq", "received_at", "path_key",
-                           jb.decode_body(F.col("body"), CORRECTION_FIELDS).alias("b"))
+    return jb.decoded(requests, CORRECTION_FIELDS).select("seq", "received_at", "path_key", "b")
 
 
 def correct_sales(pos_sales: DataFrame, requests: DataFrame) -> DataFrame:

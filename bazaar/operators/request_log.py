@@ -65,14 +65,14 @@ def _key(spec: RouteSpec):
 
 
 def decode_route(requests: DataFrame, spec: RouteSpec) -> DataFrame:
-    """Typed rows of one route: seq, received_at, kind, key, status, fields (JSON), body."""
+    """Typed rows of one route: seq, received_at, kind, key, status, fields (JSON), rejected_body."""
     rows = requests.where((F.col("method") == spec.method) & F.col("route").isin(list(spec.routes)))
     key, key_ok = _key(spec)
     if spec.fields:
-        decoded = jb.decode_body(F.col("body"), spec.fields)
+        rows = jb.decoded(rows, spec.fields, out="__b")
         kept = [name for name in spec.fields if name not in SECRET_FIELDS]
-        fields = F.to_json(F.struct(*[decoded[name].alias(name) for name in kept]), {"ignoreNullFields": "false"})
-        body_ok = decoded["ok"]
+        fields = F.to_json(F.struct(*[F.col(f"__b.{name}").alias(name) for name in kept]), {"ignoreNullFields": "false"})
+        body_ok = F.col("__b.ok")
     else:
         fields = F.lit(None).cast("string")
         body_ok = F.lit(True)
@@ -90,7 +90,10 @@ def decode_request_log(api_requests: DataFrame) -> DataFrame:
     Requests of the same ``seq`` are one delivery; reads (lookups, listings,
     searches) are not changes and are left out.
     """
-    distinct = api_requests.dropDuplicates(["seq"])
+    changes = F.lit(False)
+    for spec in ROUTES:
+        changes = changes | ((F.col("method") == spec.method) & F.col("route").isin(list(spec.routes)))
+    distinct = api_requests.where(changes).dropDuplicates(["seq"])
     parts = [decode_route(distinct, spec) for spec in ROUTES]
     out = parts[0]
     for part in parts[1:]:

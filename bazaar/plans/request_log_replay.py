@@ -180,8 +180,8 @@ def apply_request_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         (F.col("n") + F.lit(next_id_base(t.order_lines))).alias("id"), "order_id", "product_id", "name", "price",
         "quantity", "variant")
     all_orders = t.web_orders.withColumn("__created", F.lit(_NEVER).cast("bigint")).unionByName(new_orders)
-    patches = requests_for(api, "PUT", ORDER_KEY_ROUTES).select(
-        integer_key().alias("id"), "seq", "received_at", jb.decode_body(F.col("body"), orders.PATCH_FIELDS).alias("b"))
+    patches = jb.decoded(requests_for(api, "PUT", ORDER_KEY_ROUTES), orders.PATCH_FIELDS).select(
+        integer_key().alias("id"), "seq", "received_at", "b")
     supplied = F.col("b.status").isNotNull() | F.col("b.payment_status").isNotNull() | F.col("b.payment_ref").isNotNull()
     patch_events = patches.where(F.col("id").isNotNull() & F.col("b.ok") & supplied).select(
         "id", "seq", F.lit("change").alias("kind"), F.col("b.status").alias("status"),
@@ -209,8 +209,8 @@ def apply_request_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         F.col("received_at").alias("sale_date"), F.col("received_at").alias("created_at"), F.col("seq").alias("__created"))
     all_sales = t.pos_sales.withColumn("__created", F.lit(_NEVER).cast("bigint")).unionByName(new_sales)
     fields = list(pos.CORRECTION_FIELDS)
-    corrections = requests_for(api, "PUT", "/sales/:sale_id").select(
-        F.col("path_key").alias("sale_id"), "seq", jb.decode_body(F.col("body"), pos.CORRECTION_FIELDS).alias("b")
+    corrections = jb.decoded(requests_for(api, "PUT", "/sales/:sale_id"), pos.CORRECTION_FIELDS).select(
+        F.col("path_key").alias("sale_id"), "seq", "b"
     ).where(F.col("b.ok")).select("sale_id", "seq", F.lit("change").alias("kind"), *[F.col(f"b.{c}").alias(c) for c in fields])
     sale_deletes = requests_for(api, "DELETE", "/sales/:sale_id").select(
         F.col("path_key").alias("sale_id"), "seq", F.lit("delete").alias("kind"),
@@ -224,9 +224,8 @@ def apply_request_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         signups.select("id", "customer_id", "firstname", "lastname", "address", "phone", "email", "created_at",
                        F.lit(None).cast("timestamp").alias("updated_at"), F.col("seq").alias("__created")))
     edit_cols = ["firstname", "lastname", "address", "phone", "email", "updated_at"]
-    customer_edits = requests_for(api, "PUT", CUSTOMER_EDIT_ROUTES).select(
-        F.col("path_key").alias("customer_id"), "seq", "received_at",
-        jb.decode_body(F.col("body"), people.CUSTOMER_EDIT_FIELDS).alias("b")).where(F.col("b.ok")).select(
+    customer_edits = jb.decoded(requests_for(api, "PUT", CUSTOMER_EDIT_ROUTES), people.CUSTOMER_EDIT_FIELDS).select(
+        F.col("path_key").alias("customer_id"), "seq", "received_at", "b").where(F.col("b.ok")).select(
         "customer_id", "seq", F.lit("change").alias("kind"), F.col("b.first_name").alias("firstname"),
         F.col("b.last_name").alias("lastname"), F.col("b.address").alias("address"), F.col("b.phone").alias("phone"),
         F.col("b.email").alias("email"), F.col("received_at").alias("updated_at"))
@@ -238,9 +237,8 @@ def apply_request_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         hires.select(*people.ROSTER_COLUMNS[:-1], F.lit(None).cast("timestamp").alias("updated_at"),
                      F.col("seq").alias("__created")))
     staff_cols = ["name", "address", "phone", "email", "updated_at"]
-    staff_edits = requests_for(api, "PUT", "/admin/Employee/:emp_id").select(
-        F.col("path_key").alias("employee_id"), "seq", "received_at",
-        jb.decode_body(F.col("body"), people.EMPLOYEE_EDIT_FIELDS).alias("b")).where(F.col("b.ok")).select(
+    staff_edits = jb.decoded(requests_for(api, "PUT", "/admin/Employee/:emp_id"), people.EMPLOYEE_EDIT_FIELDS).select(
+        F.col("path_key").alias("employee_id"), "seq", "received_at", "b").where(F.col("b.ok")).select(
         "employee_id", "seq", F.lit("change").alias("kind"), *[F.col(f"b.{c}").alias(c) for c in staff_cols[:-1]],
         F.col("received_at").alias("updated_at"))
     staff = _apply_keyed_changes(staff_all, "employee_id", "__created", staff_edits, staff_cols,

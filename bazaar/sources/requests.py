@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions.json_body import decode_body
+from bazaar.functions.json_body import decoded
 
 
 def requests_for(api_requests: DataFrame, method: str, routes: Sequence[str] | str) -> DataFrame:
@@ -29,7 +29,7 @@ def requests_for(api_requests: DataFrame, method: str, routes: Sequence[str] | s
 
 def with_body(requests: DataFrame, fields: dict[str, str], name: str = "b") -> DataFrame:
     """Add struct column ``name`` with ``ok`` and the typed body fields."""
-    return requests.withColumn(name, decode_body(F.col("body"), fields))
+    return decoded(requests, fields, "body", name)
 
 
 INTEGER_KEY = r"^[+-]?[0-9]+$"

@@ -20,7 +20,7 @@ from bazaar.operators.numbering import number_rows
 from bazaar.operators.orders import accepted_lines, initial_payment_status, judge_carts, payment_method_or_cod
 from bazaar.operators.stock_fold import opening_balances
 from bazaar.sources.schemas import CARTS
-from bazaar.streaming.batches import counters_before, read_batches, save_counters, write_batch
+from bazaar.streaming.batches import counters_before, read_batch, read_batches, save_counters, write_batch
 from bazaar.streaming.pos_stream import read_parquet_stream, run_until_caught_up
 
 PLACED_COLUMNS = ["seq", "order_id", "user_id", "total", "status", "payment_method", "payment_status",
@@ -38,6 +38,10 @@ def run_place_orders_stream(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         start = counters_before(spark, output, batch_id, initial)
+        # Keep the batch's carts once; every later step reads the written copy
+        # instead of re-running the stream's de-duplication.
+        write_batch(batch, output, "carts", batch_id)
+        batch = read_batch(spark, output, "carts", batch_id)
         verdicts, _ = judge_carts(batch, catalog)
         accepted, lines = accepted_lines(batch, catalog)
         totals = lines.groupBy("seq").agg(F.sum("line_total").cast("decimal(12,2)").alias("total"),
@@ -51,7 +55,7 @@ def run_place_orders_stream(
             F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"), "line_count",
         )
         write_batch(placed, output, "placed", batch_id)
-        placed = read_batches(spark, output, "placed").where(F.col("batch_id") == batch_id)
+        placed = read_batch(spark, output, "placed", batch_id)
         numbered_lines = number_rows(lines, [F.col("seq").asc(), F.col("line").asc()], "n")
         new_lines = numbered_lines.join(placed.select("seq", "order_id", "created_at"), "seq").select(
             (F.col("n") + F.lit(start["last_line_id"])).alias("id"), "order_id", "product_id", "name", "price",
@@ -63,7 +67,7 @@ def run_place_orders_stream(
                                                    F.max("received_at").alias("touched"))
         write_batch(used, output, "deductions", batch_id)
         orders_count = placed.count()
-        lines_count = read_batches(spark, output, "lines").where(F.col("batch_id") == batch_id).count()
+        lines_count = read_batch(spark, output, "lines", batch_id).count()
         save_counters(spark, output, batch_id, {"last_order_id": start["last_order_id"] + orders_count,
                                                 "last_line_id": start["last_line_id"] + lines_count})
 
