@@ -111,3 +111,18 @@ def test_combined_replay_without_carts_equals_admission(spark, sf0001):
     outcomes, closing = pos.admit_sales(t.sale_requests, t.stock)
     for row in closing.collect():
         assert combined[row["product_id"]]["closing"] == row["quantity"]
+
+
+def test_split_batches_equal_one_pass(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    t = ShopTables(spark, sf0001)
+    requests = t.sale_requests
+    middle = requests.approxQuantile("seq", [0.4], 0.0)[0]
+    whole, closing = pos.admit_sales(requests, t.stock)
+    first, mid_stock = pos.admit_sales(requests.where(F.col("seq") <= middle), t.stock)
+    second, end_stock = pos.admit_sales(requests.where(F.col("seq") > middle), mid_stock)
+    split = {r["seq"]: (r["outcome"], r["balance_after"]) for r in first.unionByName(second).collect()}
+    assert split == {r["seq"]: (r["outcome"], r["balance_after"]) for r in whole.collect()}
+    assert {r["product_id"]: r["quantity"] for r in end_stock.collect()} == {
+        r["product_id"]: r["quantity"] for r in closing.collect()}
