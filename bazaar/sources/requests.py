@@ -39,3 +39,35 @@ def integer_key(path_key: str = "path_key") -> F.Column:
     """The path key as a BIGINT when it is a decimal integer, else NULL."""
     key = F.col(path_key)
     return F.when(key.rlike(INTEGER_KEY), key.try_cast("bigint"))
+
+
+CORRUPT_COLUMN = "_corrupt_record"
+
+
+def read_request_log(spark, path: str, fmt: str = "json") -> tuple[DataFrame, DataFrame]:
+    """Read a raw request log of JSON lines; returns ``(requests, rejected)``.
+
+    Each line is one request object with the ``api_requests`` fields.  Lines
+    that are not JSON objects, or whose values do not fit the declared types,
+    are kept aside in ``rejected`` (the raw line and its file position are
+    all there is to go on) instead of failing the read.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from bazaar.sources.schemas import API_REQUESTS
+
+    schema = StructType(API_REQUESTS.fields + [StructField(CORRUPT_COLUMN, StringType(), True)])
+    raw = (spark.read.schema(schema).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).format(fmt).load(path))
+    # Spark refuses queries that only touch the corrupt-record column of a raw
+    # JSON scan, so the parsed rows are pinned before they are split.
+    parsed = raw.checkpoint(eager=True)
+    required = [f.name for f in API_REQUESTS.fields if not f.nullable]
+    complete = F.lit(True)
+    for name in required:
+        complete = complete & F.col(name).isNotNull()
+    good = parsed.where(F.col(CORRUPT_COLUMN).isNull() & complete).drop(CORRUPT_COLUMN)
+    bad = parsed.where(F.col(CORRUPT_COLUMN).isNotNull() | ~complete).select(
+        F.coalesce(F.col(CORRUPT_COLUMN), F.to_json(F.struct(*[F.col(f.name) for f in API_REQUESTS.fields])))
+        .alias("line"))
+    return good, bad

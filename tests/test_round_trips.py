@@ -100,3 +100,22 @@ def test_order_patches_equal_replay(spark, sf001):
         if oid in state:
             state[oid] = [v if v is not None else old for v, old in zip(values, state[oid])]
     assert got == {k: tuple(v) for k, v in state.items()}
+
+
+def test_request_log_reader_sets_malformed_lines_aside(spark, scratch_dir):
+    from bazaar.sources.requests import read_request_log
+
+    # Log lines made up for the test; the last two are deliberately broken.
+    lines = [
+        '{"seq": 1, "received_at": "2026-01-01T00:00:00Z", "method": "GET", "route": "/sales/:sale_id", "path_key": "SALE001"}',
+        '{"seq": 2, "received_at": "2026-01-01T00:00:01Z", "method": "PATCH", "route": "/admin/products/:product_id/quantity", "path_key": "SKU1", "body": "{\\"quantity\\": 3}"}',
+        '{"seq": "three", "received_at": "2026-01-01T00:00:02Z", "method": "GET", "route": "/orders"}',
+        '{"seq": 4, "received_at": "2026-01-01T00:00:03Z", "method": "GET", "route": "/or',
+    ]
+    path = os.path.join(scratch_dir, "log")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.json"), "w") as handle:
+        handle.write("\n".join(lines) + "\n")
+    good, bad = read_request_log(spark, path)
+    assert sorted(r["seq"] for r in good.collect()) == [1, 2]
+    assert bad.count() == 2
