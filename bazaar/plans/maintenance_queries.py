@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import documents, maintenance
+from bazaar.plans.body_sql import latest_accepted_sql as _latest
 from bazaar.sources.requests import requests_for
 from bazaar.sources.tables import ShopTables
 
@@ -79,3 +80,43 @@ SELECT id, product_id, name, quantity, sell_price, updated_at FROM products
 WHERE product_id NOT IN (SELECT path_key FROM api_requests
                          WHERE method = 'DELETE' AND route = '/admin/products/:product_id' AND path_key IS NOT NULL)
 """
+
+# Logged product edits, decoded with DuckDB's JSON functions.
+
+_PRODUCT_ROUTE = ["/admin/products/:product_id"]
+
+SET_QUANTITIES_SQL = f"""
+WITH l AS ({_latest("PATCH", ["/admin/products/:product_id/quantity"], {"quantity": "integer"})})
+SELECT p.id, p.product_id, CASE WHEN l.path_key IS NOT NULL THEN l.quantity ELSE p.quantity END AS quantity,
+       CASE WHEN l.path_key IS NOT NULL THEN l.at ELSE p.updated_at END AS updated_at
+FROM products p LEFT JOIN l ON l.path_key = p.product_id
+"""
+
+SET_RECOMMENDED_SQL = f"""
+WITH l AS ({_latest("PATCH", ["/admin/products/:product_id/recommended"], {"recommended": "boolean"})})
+SELECT p.id, p.product_id, CASE WHEN l.path_key IS NOT NULL THEN l.recommended ELSE p.recommended END AS recommended,
+       CASE WHEN l.path_key IS NOT NULL THEN l.at ELSE p.updated_at END AS updated_at
+FROM products p LEFT JOIN l ON l.path_key = p.product_id
+"""
+
+SET_POPULAR_SQL = f"""
+WITH l AS ({_latest("PATCH", ["/admin/products/:product_id/popular"], {"popular": "boolean"})})
+SELECT p.id, p.product_id, CASE WHEN l.path_key IS NOT NULL THEN l.popular ELSE p.popular END AS popular,
+       CASE WHEN l.path_key IS NOT NULL THEN l.at ELSE p.updated_at END AS updated_at
+FROM products p LEFT JOIN l ON l.path_key = p.product_id
+"""
+
+UPDATE_PRODUCTS_SQL = f"""
+WITH l AS ({_latest("PUT", _PRODUCT_ROUTE, {"name": "string", "quantity": "integer", "cost_price": "number",
+                                             "sell_price": "number", "recommended": "boolean"})})
+SELECT p.id, p.product_id,
+       CASE WHEN l.path_key IS NOT NULL THEN l.name ELSE p.name END AS name, p.brand, p.category, p.gender,
+       CASE WHEN l.path_key IS NOT NULL THEN l.quantity ELSE p.quantity END AS quantity,
+       CASE WHEN l.path_key IS NOT NULL THEN l.cost_price ELSE p.cost_price END AS cost_price,
+       CASE WHEN l.path_key IS NOT NULL THEN l.sell_price ELSE p.sell_price END AS sell_price,
+       p.original_price, p.image,
+       CASE WHEN l.path_key IS NOT NULL THEN l.recommended ELSE p.recommended END AS recommended,
+       p.popularity_score, p.popular, p.created_at,
+       CASE WHEN l.path_key IS NOT NULL THEN l.at ELSE p.updated_at END AS updated_at
+FROM products p LEFT JOIN l ON l.path_key = p.product_id
+"""
