@@ -120,3 +120,39 @@ SELECT seq, rank::BIGINT AS rank, product_id, sold_in_range FROM auto WHERE lim
 UNION ALL
 SELECT seq, rank::BIGINT AS rank, product_id, sold_in_range FROM manual WHERE lim <= 0 OR rank <= lim
 """
+
+
+def _combined_sql() -> str:
+    from bazaar.plans.order_queries import _CARTS
+
+    return f"""
+WITH RECURSIVE {_CARTS},
+ev AS (
+    SELECT jl.product_id, jl.seq, jl.line AS sub, jl.quantity, true AS forced
+    FROM jl JOIN v ON v.seq = jl.seq AND v.outcome = 'accepted'
+    UNION ALL
+    SELECT product_id, seq, 1099511627776 AS sub, quantity, false FROM (SELECT DISTINCT ON (seq) * FROM sale_requests)
+),
+ord AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY seq, sub) AS k FROM ev),
+bal AS (SELECT product_id, arg_max(quantity, (updated_at, quantity)) AS b
+        FROM (SELECT DISTINCT * FROM stock) GROUP BY product_id),
+walk(product_id, k, forced, accepted, balance) AS (
+    SELECT o.product_id, o.k, o.forced, o.forced OR b.b >= o.quantity,
+           CASE WHEN o.forced OR b.b >= o.quantity THEN b.b - o.quantity ELSE b.b END
+    FROM ord o JOIN bal b ON b.product_id = o.product_id WHERE o.k = 1
+    UNION ALL
+    SELECT o.product_id, o.k, o.forced, o.forced OR w.balance >= o.quantity,
+           CASE WHEN o.forced OR w.balance >= o.quantity THEN w.balance - o.quantity ELSE w.balance END
+    FROM walk w JOIN ord o ON o.product_id = w.product_id AND o.k = w.k + 1
+),
+last AS (SELECT product_id, arg_max(balance, k) AS closing,
+                COUNT(*) FILTER (WHERE NOT forced AND accepted) AS acc,
+                COUNT(*) FILTER (WHERE NOT forced AND NOT accepted) AS rej
+         FROM walk GROUP BY product_id)
+SELECT bal.product_id, COALESCE(last.closing, bal.b)::BIGINT AS closing, COALESCE(last.acc, 0)::BIGINT AS accepted_sales,
+       COALESCE(last.rej, 0)::BIGINT AS rejected_sales
+FROM bal LEFT JOIN last ON last.product_id = bal.product_id
+"""
+
+
+COMBINED_STOCK_REPLAY_SQL = _combined_sql()
