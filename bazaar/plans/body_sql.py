@@ -69,5 +69,6 @@ def decoded_requests_sql(method: str, routes: list[str], fields: dict[str, str])
 def latest_accepted_sql(method: str, routes: list[str], fields: dict[str, str]) -> str:
     """Per path key, the values of the last accepted request and its arrival."""
     decoded = decoded_requests_sql(method, routes, fields)
-    picks = ", ".join(f"arg_max({n}, seq) AS {n}" for n in fields)
+    # Values ride in a struct: arg_max skips NULL values, but a NULL sent last must win.
+    picks = ", ".join(f"arg_max({{'v': {n}}}, seq).v AS {n}" for n in fields)
     return f"SELECT path_key, {picks}, arg_max(received_at, seq) AS at FROM ({decoded}) WHERE ok GROUP BY path_key"

@@ -120,3 +120,36 @@ SELECT p.id, p.product_id,
        CASE WHEN l.path_key IS NOT NULL THEN l.at ELSE p.updated_at END AS updated_at
 FROM products p LEFT JOIN l ON l.path_key = p.product_id
 """
+
+UPSERT_PRODUCTS_SQL = f"""
+WITH f AS (SELECT c.*, pf.received_at FROM ({CLEAN_PRODUCT_FEED_SQL}) c JOIN product_feed pf ON pf.seq = c.seq),
+s AS (
+    SELECT product_id, arg_max({{'v': name}}, seq).v AS name, arg_max({{'v': brand}}, seq).v AS brand, arg_max({{'v': category}}, seq).v AS category,
+           arg_max({{'v': gender}}, seq).v AS gender, arg_max({{'v': quantity}}, seq).v AS quantity, arg_max({{'v': cost_price}}, seq).v AS cost_price,
+           arg_max({{'v': sell_price}}, seq).v AS sell_price, arg_max({{'v': original_price}}, seq).v AS original_price,
+           arg_max({{'v': recommended}}, seq).v AS recommended, arg_max(image, seq) FILTER (WHERE image IS NOT NULL) AS image,
+           arg_max({{'v': received_at}}, seq).v AS last_at, arg_min(received_at, seq) AS first_at, MIN(seq) AS first_seq
+    FROM f GROUP BY product_id
+),
+base AS (SELECT MAX(id) AS n FROM products),
+fresh AS (
+    SELECT s.product_id, base.n + row_number() OVER (ORDER BY s.first_seq, s.product_id) AS id
+    FROM s, base WHERE s.product_id NOT IN (SELECT product_id FROM products)
+)
+SELECT COALESCE(p.id, fresh.id)::BIGINT AS id, COALESCE(p.product_id, s.product_id) AS product_id,
+       CASE WHEN s.product_id IS NOT NULL THEN s.name ELSE p.name END AS name,
+       CASE WHEN s.product_id IS NOT NULL THEN s.brand ELSE p.brand END AS brand,
+       CASE WHEN s.product_id IS NOT NULL THEN s.category ELSE p.category END AS category,
+       CASE WHEN s.product_id IS NOT NULL THEN s.gender ELSE p.gender END AS gender,
+       CASE WHEN s.product_id IS NOT NULL THEN s.quantity ELSE p.quantity END AS quantity,
+       CASE WHEN s.product_id IS NOT NULL THEN s.cost_price ELSE p.cost_price END AS cost_price,
+       CASE WHEN s.product_id IS NOT NULL THEN s.sell_price ELSE p.sell_price END AS sell_price,
+       CASE WHEN s.product_id IS NOT NULL THEN s.original_price ELSE p.original_price END AS original_price,
+       COALESCE(s.image, p.image) AS image,
+       CASE WHEN s.product_id IS NOT NULL THEN s.recommended ELSE p.recommended END AS recommended,
+       COALESCE(p.popularity_score, 0)::BIGINT AS popularity_score, COALESCE(p.popular, false) AS popular,
+       CASE WHEN p.id IS NOT NULL THEN p.created_at ELSE s.first_at END AS created_at,
+       CASE WHEN s.product_id IS NOT NULL THEN s.last_at ELSE p.updated_at END AS updated_at
+FROM products p FULL OUTER JOIN s ON s.product_id = p.product_id
+LEFT JOIN fresh ON fresh.product_id = s.product_id
+"""
