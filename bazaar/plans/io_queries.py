@@ -52,3 +52,17 @@ def write_shop_tables_query(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_request_log_query(spark: SparkSession, root: str) -> DataFrame:
     return decode_request_log(ShopTables(spark, root).api_requests)
+
+
+def _scan_summary_sql() -> str:
+    parts = []
+    for name, schema in ALL_TABLES.items():
+        required = [f.name for f in schema.fields if not f.nullable]
+        broken = " OR ".join(f"{c} IS NULL" for c in required) or "false"
+        parts.append(f"SELECT '{name}' AS \"table\", {len(schema.fields)} AS columns, COUNT(*)::BIGINT AS rows, "
+                     f"COUNT(*) FILTER (WHERE {broken})::BIGINT AS null_violations FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+#: Rows and NOT NULL violations of every table, as DuckDB reads them.
+READ_SHOP_TABLES_SQL = _scan_summary_sql()
