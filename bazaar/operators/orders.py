@@ -18,6 +18,7 @@ from bazaar.operators import changes
 from bazaar.operators.codes import next_id_base
 from bazaar.operators.numbering import number_rows
 from bazaar.operators.stock_fold import opening_balances
+from bazaar.session import checkpoint_dir
 from bazaar.sources.requests import integer_key
 
 # Payment links and texts the shop shows for each method.  The PromptPay QR
@@ -130,7 +131,11 @@ def accepted_lines(
     carts: DataFrame, products: DataFrame | None = None, catalog_lines: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """``(accepted_verdicts, priced_lines)`` for the accepted carts."""
-    verdicts, judged = judge_carts(carts, products, catalog_lines)
+    return priced_accepted(*judge_carts(carts, products, catalog_lines))
+
+
+def priced_accepted(verdicts: DataFrame, judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted verdicts and their lines priced from the catalog values joined by :func:`judge_carts`."""
     accepted = verdicts.where(F.col("outcome") == "accepted")
     lines = judged.join(accepted.select("seq"), "seq", "left_semi").select(
         "seq", "line", "product_id",
@@ -212,7 +217,11 @@ def place_orders(
     (cart, line) order.  Rejected carts change nothing.
     """
     verdicts, judged = judge_carts(carts, products)
-    accepted, lines = accepted_lines(carts, products)
+    # One decision per cart, pinned: orders, lines, stock and outcomes all derive
+    # from the same verdicts even if a task is retried.
+    checkpoint_dir(verdicts.sparkSession)
+    verdicts = verdicts.checkpoint(eager=True)
+    accepted, lines = priced_accepted(verdicts, judged)
     totals = lines.groupBy("seq").agg(
         F.sum("line_total").cast("decimal(12,2)").alias("total"), F.count(F.lit(1)).alias("line_count")
     )
