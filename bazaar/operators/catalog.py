@@ -388,7 +388,7 @@ def curated_popular(products: DataFrame, limit: int = 12) -> DataFrame:
 # --------------------------------------------------------------------------- sales figures
 
 
-def _as_datetime(value) -> datetime:
+def as_datetime(value) -> datetime:
     if isinstance(value, datetime):
         return value
     return datetime.fromisoformat(str(value))
@@ -402,7 +402,7 @@ def counted_lines(web_orders: DataFrame, order_lines: DataFrame, as_of, days: in
     order ids is joined to the lines, and Spark's adaptive execution
     broadcasts it when its measured size is under the broadcast threshold.
     """
-    cutoff = _as_datetime(as_of) - timedelta(days=days)
+    cutoff = as_datetime(as_of) - timedelta(days=days)
     orders = web_orders.where(
         F.col("status").isin(*SOLD_STATUSES) & (F.col("created_at") >= F.lit(cutoff))
     ).select(F.col("id").alias("order_id"))

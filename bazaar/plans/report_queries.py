@@ -5,9 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bazaar.functions.query_string import query_int, query_param
 from bazaar.operators import inventory, rankings
 from bazaar.plans.catalog_queries import AS_OF, DAYS
+from bazaar.plans.order_queries import CART_VERDICT_CTES
+from bazaar.sources.requests import requests_for
 from bazaar.sources.tables import ShopTables
 
 #: Last day of the daily best-seller history.
@@ -59,11 +63,6 @@ SELECT day, rank::BIGINT AS rank, product_id, sold_in_range FROM r WHERE rank <=
 
 def popular_requests(api_requests: DataFrame) -> DataFrame:
     """Logged best-seller requests with mode, days and limit read from the query string."""
-    from pyspark.sql import functions as F
-
-    from bazaar.functions.query_string import query_int, query_param
-    from bazaar.sources.requests import requests_for
-
     rows = requests_for(api_requests, "GET", "/popular")
     return rows.select(
         "seq",
@@ -75,8 +74,6 @@ def popular_requests(api_requests: DataFrame) -> DataFrame:
 
 
 def popular_log_replay_query(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     t = ShopTables(spark, root)
     requests = popular_requests(t.api_requests)
     manual = rankings.curated_for_requests(t.products, requests.where(F.col("mode") == "manual"))
@@ -123,10 +120,8 @@ SELECT seq, rank::BIGINT AS rank, product_id, sold_in_range FROM manual WHERE li
 
 
 def _combined_sql() -> str:
-    from bazaar.plans.order_queries import _CARTS
-
     return f"""
-WITH RECURSIVE {_CARTS},
+WITH RECURSIVE {CART_VERDICT_CTES},
 ev AS (
     SELECT jl.product_id, jl.seq, jl.line AS sub, jl.quantity, true AS forced
     FROM jl JOIN v ON v.seq = jl.seq AND v.outcome = 'accepted'

@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import json_body as jb
 from bazaar.operators import orders, people, pos
-from bazaar.operators.codes import next_id_base
+from bazaar.functions.text import format_code
+from bazaar.operators.codes import next_id_base, sale_code_base
 from bazaar.operators.numbering import number_rows
 from bazaar.operators.stock_fold import fold_events, opening_balances
 from bazaar.plans.order_queries import ORDER_KEY_ROUTES
 from bazaar.plans.people_queries import CUSTOMER_EDIT_ROUTES
-from bazaar.plans.replays import _events, apply_catalog_changes
+from bazaar.plans.replays import apply_catalog_changes, catalog_events
 from bazaar.sources.requests import integer_key, requests_for
 from bazaar.sources.tables import ShopTables
 
@@ -46,7 +47,7 @@ def catalog_intervals(products: DataFrame, feed: DataFrame, api_requests: DataFr
     State: whether the SKU exists, its quantity, name and sell price.  The
     first interval starts before any change and holds the original row.
     """
-    events = _events(feed, api_requests)
+    events = catalog_events(feed, api_requests)
     known = products.select("product_id").distinct().withColumn("__initial", F.lit(True))
     staged = events.join(known, "product_id", "left").withColumn("__initial", F.coalesce("__initial", F.lit(False)))
     upto = Window.partitionBy("product_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
@@ -198,9 +199,6 @@ def apply_request_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     # Till sales, then corrections and deletes in time.
     accepted_sales = requests.join(decisions.where("accepted AND NOT forced").select("seq"), "seq", "left_semi")
     sale_numbers = number_rows(accepted_sales, [F.col("seq").asc()], "n")
-    from bazaar.functions.text import format_code
-    from bazaar.operators.codes import sale_code_base
-
     code_base, id_base = sale_code_base(t.pos_sales), next_id_base(t.pos_sales)
     new_sales = sale_numbers.select(
         (F.col("n") + F.lit(id_base)).alias("id"), format_code("SALE", F.col("n") + F.lit(code_base), 3).alias("sale_id"),

@@ -15,7 +15,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.operators.catalog import SOLD_STATUSES, _as_datetime
+from bazaar.operators.catalog import SOLD_STATUSES, as_datetime
 from bazaar.sources.schemas import ORDER_LINES
 from bazaar.streaming.batches import read_batches, write_batch
 from bazaar.streaming.pos_stream import read_parquet_stream, run_until_caught_up
@@ -23,7 +23,7 @@ from bazaar.streaming.pos_stream import read_parquet_stream, run_until_caught_up
 
 def units_stream(lines: DataFrame, web_orders: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Streaming running units per SKU (update mode)."""
-    cutoff = _as_datetime(as_of) - timedelta(days=days)
+    cutoff = as_datetime(as_of) - timedelta(days=days)
     sold = web_orders.where(F.col("status").isin(*SOLD_STATUSES) & (F.col("created_at") >= F.lit(cutoff))).select(
         F.col("id").alias("order_id")
     )
