@@ -3,10 +3,10 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Here the rows are range-partitioned on the sort keys (Spark samples the keys
 to balance the ranges), sorted within each range and checkpointed, so each
-partition's rows are fixed and in order.  A small table of per-partition
-counts (one row per partition) gives each partition its offset; each row's
-number is its partition's offset plus its position inside the partition,
-which ``monotonically_increasing_id`` encodes in its low 33 bits.
+partition's rows are fixed and in order.  The per-partition counts (one
+number per partition) give each partition its offset; each row's number is
+its partition's offset plus its position inside the partition, which
+``monotonically_increasing_id`` encodes in its low 33 bits.
 """
 
 from __future__ import annotations
@@ -33,18 +33,18 @@ def number_rows(df: DataFrame, order: list[Column], out: str = "rank", partition
     tagged = ranged.withColumn("__mid", F.monotonically_increasing_id()).withColumn(
         "__part", F.shiftright(F.col("__mid"), 33)
     )
-    counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    # One row per partition: a bounded table, so a single-partition window is fine.
-    offsets = counts.select(
-        "__part",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__offset"),
+    # One count per partition: a list bounded by the partition count, so the
+    # running offsets are computed on the driver and added as a literal array.
+    counts = dict(tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n")).collect())
+    offsets, running = [], 0
+    for part in range(n):
+        offsets.append(running)
+        running += counts.get(part, 0)
+    table = F.array(*[F.lit(o).cast("bigint") for o in offsets]) if offsets else F.array().cast("array<bigint>")
+    numbered = tagged.withColumn(
+        out, F.element_at(table, (F.col("__part") + 1).cast("int")) + F.col("__mid").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1)
     )
-    numbered = tagged.join(F.broadcast(offsets), "__part").withColumn(
-        out, F.col("__offset") + F.col("__mid").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1)
-    )
-    return numbered.drop("__mid", "__part", "__offset")
+    return numbered.drop("__mid", "__part")
 
 
 def top_rows(df: DataFrame, order: list[Column], limit: int, out: str = "rank", offset: int = 0) -> DataFrame:

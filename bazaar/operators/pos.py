@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bazaar.functions import json_body as jb
 from bazaar.functions.text import format_code
 from bazaar.operators import changes
-from bazaar.operators.codes import SALE_PREFIX, next_id_base, number_batch, sale_code_base
+from bazaar.operators.codes import SALE_PREFIX, number_batch, sale_bases
 from bazaar.operators.stock_fold import fold_events, opening_balances
 
 REJECTED = "insufficient_stock_or_unknown_product"
@@ -83,8 +83,7 @@ def record_sales(
     requests = distinct_requests(sale_requests)
     accepted = requests.join(outcomes.where(F.col("outcome") == "accepted").select("seq"), "seq", "left_semi")
     numbered = number_batch(accepted)
-    code_base = sale_code_base(pos_sales)
-    id_base = next_id_base(pos_sales)
+    code_base, id_base = sale_bases(pos_sales)
     new_sales = numbered.select(
         "seq",
         (F.col("n") + F.lit(id_base)).alias("id"),

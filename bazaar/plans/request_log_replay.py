@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from bazaar.functions import json_body as jb
 from bazaar.operators import orders, people, pos
 from bazaar.functions.text import format_code
-from bazaar.operators.codes import next_id_base, sale_code_base
+from bazaar.operators.codes import next_id_base, sale_bases
 from bazaar.operators.numbering import number_rows
 from bazaar.operators.stock_fold import fold_events, opening_balances
 from bazaar.plans.order_queries import ORDER_KEY_ROUTES
@@ -199,7 +199,7 @@ def apply_request_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     # Till sales, then corrections and deletes in time.
     accepted_sales = requests.join(decisions.where("accepted AND NOT forced").select("seq"), "seq", "left_semi")
     sale_numbers = number_rows(accepted_sales, [F.col("seq").asc()], "n")
-    code_base, id_base = sale_code_base(t.pos_sales), next_id_base(t.pos_sales)
+    code_base, id_base = sale_bases(t.pos_sales)
     new_sales = sale_numbers.select(
         (F.col("n") + F.lit(id_base)).alias("id"), format_code("SALE", F.col("n") + F.lit(code_base), 3).alias("sale_id"),
         F.coalesce("employee_id", F.lit("")).alias("employee_id"), F.coalesce("customer_id", F.lit("")).alias("customer_id"),
