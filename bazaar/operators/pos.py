@@ -43,7 +43,9 @@ def admit_sales(
     last request, ``updated_at`` moved to its last accepted request.
     """
     requests = distinct_requests(sale_requests)
-    events = requests.select(
+    # Events come from the raw requests: the fold drops repeated deliveries
+    # inside its product partitions, saving a shuffle of the whole table.
+    events = sale_requests.select(
         "product_id", "seq", F.lit(0).cast("bigint").alias("sub"), "quantity", F.lit(False).alias("forced")
     )
     opening = opening_balances(stock)
