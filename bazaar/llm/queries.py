@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import decontamination, packing, shards, similar_documents, toxicity
+from bazaar.llm import (
+    decontamination,
+    packing,
+    quality_rules,
+    repeated_bytes,
+    repeated_passages,
+    shards,
+    similar_documents,
+    toxicity,
+)
 from bazaar.llm.tables import read
 
 
@@ -51,3 +60,26 @@ def toxic_documents_query(spark: SparkSession, root: str) -> DataFrame:
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
         "toxic_sentences",
     )
+
+
+def quality_rules_query(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every document passes the length, repetition and language rules, with the counts behind it."""
+    return quality_rules.judge(read(spark, root, "documents"))
+
+
+def repeated_bytes_query(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    return repeated_bytes.remove_repeated_bytes(read(spark, root, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("bigint").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages_query(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    return repeated_passages.remove_repeated_passages(read(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
+    )
