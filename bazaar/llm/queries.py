@@ -8,16 +8,24 @@ from pyspark.sql import functions as F
 from bazaar.llm import (
     decontamination,
     packing,
+    quality_model,
     quality_rules,
     repeated_bytes,
     repeated_passages,
     shards,
     similar_documents,
+    similar_lines,
     toxicity,
 )
 from bazaar.llm.tables import read
 
 
+def repeated_lines_query(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, exactly or nearly."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return similar_lines.without_lines(docs, similar_lines.repeated_lines(docs), count_col="n_removed")
+
+
 def near_duplicate_documents_query(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document and the smallest id among its near-copies."""
     return similar_documents.similar_documents(read(spark, root, "documents"))
@@ -62,6 +70,14 @@ def toxic_documents_query(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def quality_scores_query(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that every document is of good quality, given its text, its source and its language there."""
+    docs, labels = read(spark, root, "documents"), read(spark, root, "labels")
+    model = quality_model.train(docs, labels.where(~toxicity.held_out()))
+    scored = quality_model.score(docs, model, site_col="source", section_col="lang")
+    return scored.withColumn("held_out", toxicity.held_out()).withColumn("kept", F.col("score") >= 0.5)
+
+
 def quality_rules_query(spark: SparkSession, root: str) -> DataFrame:
     """Whether every document passes the length, repetition and language rules, with the counts behind it."""
     return quality_rules.judge(read(spark, root, "documents"))
