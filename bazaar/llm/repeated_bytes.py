@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 
 from bazaar.llm.repeated_windows import covered, joined, packed_texts, repeated_windows, unpacked, with_spans
 
-WINDOW_BYTES, GRAM_BYTES = 50, 16
+WINDOW_BYTES = 50
+#: Long enough that texts seldom share a gram by chance; a longer one makes more runs.
+GRAM_BYTES = 20
 BYTE_IDS = joined(np.arange(256, dtype=np.uint64), np.uint64(1) + np.arange(256, dtype=np.uint64))
 
 
@@ -44,8 +46,11 @@ def remove_repeated_bytes(
         spans_type = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
         for batch in batches:
             rows = []
-            for doc_id, text, spans in unpacked(batch):
-                gone = covered(spans, window_bytes, len(text)) if spans else np.zeros(len(text), bool)
+            for doc_id, text, start, size in unpacked(batch):
+                if not len(start):
+                    rows.append((doc_id, text, len(text), []))
+                    continue
+                gone = covered(start, size, window_bytes, len(text))
                 edges = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False])).astype(np.int8))).reshape(-1, 2)
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 rows.append((doc_id, kept, len(text), [{"start": int(a), "length": int(b - a)} for a, b in edges]))

@@ -42,11 +42,11 @@ def remove_repeated_passages(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, spans in unpacked(batch):
+            for doc_id, text, start, size in unpacked(batch):
                 words = text.split()
                 kept = words
-                if spans:
-                    gone = covered(spans, window_words, len(words)).tolist()
+                if len(start):
+                    gone = covered(start, size, window_words, len(words)).tolist()
                     kept = [w for w, out in zip(words, gone) if not out]
                 rows.append((doc_id, b" ".join(kept), len(words), len(words) - len(kept)))
             columns = list(zip(*rows)) or [()] * 4

@@ -155,11 +155,17 @@ def packed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return _texts(docs, id_col, text_col).mapInArrow(run, "doc_id bigint, packed binary")
 
 
-def unpacked(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, list[dict]]]:
-    """Id, text and spans of each row of a batch made by :func:`with_spans`."""
+def unpacked(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray]]:
+    """Id, text, and starts and sizes of the spans of each row of a batch made by :func:`with_spans`."""
     unpack = zstandard.ZstdDecompressor().decompress
-    for doc_id, packed, spans in zip(*(batch.column(n) for n in ("doc_id", "packed", "spans"))):
-        yield doc_id.as_py(), unpack(packed.as_py()), spans.as_py() or []
+    spans = batch.column("spans")
+    values = spans.flatten()  # without the rows that have none
+    start, size = (values.field(n).to_numpy(zero_copy_only=False) for n in ("start", "size"))
+    ends = np.cumsum(spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    first = 0
+    for doc_id, packed, end in zip(batch.column("doc_id").to_pylist(), batch.column("packed"), ends.tolist()):
+        yield doc_id, unpack(packed.as_py()), start[first:end], size[first:end]
+        first = end
 
 
 def with_spans(packed: DataFrame, spans: DataFrame, how: str) -> DataFrame:
@@ -188,9 +194,9 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, gram: int, id_c
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, spans in unpacked(batch):
+            for doc_id, text, start, size in unpacked(batch):
                 ids = string_ids(units(text), window)
-                at = np.concatenate([np.arange(s["start"], s["start"] + s["size"]) for s in spans])
+                at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
                 columns = [pa.array(ids[at].view(np.int64)), pa.array(np.full(len(at), doc_id, np.int64)), pa.array(at)]
                 yield pa.RecordBatch.from_arrays(columns, names=["window", "doc_id", "start"])
 
@@ -198,13 +204,10 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, gram: int, id_c
     single = compare.mapInArrow(windows, "window bigint, doc_id bigint, start bigint")
     least = F.min("doc_id").over(Window.partitionBy("window"))
     single = single.withColumn("least", least).where("doc_id > least").select("doc_id", "start", F.lit(1).cast("bigint").alias("size"))
-    return settled.where("repeated").select("doc_id", "start", "size").unionByName(single)
+    return settled.where("repeated").select("doc_id", "start", "size").unionByName(saved(single, "single-windows"))
 
 
-def covered(spans: list[dict], window: int, n_units: int) -> np.ndarray:
+def covered(start: np.ndarray, size: np.ndarray, window: int, n_units: int) -> np.ndarray:
     """Which units lie in a window of the given runs."""
-    edges = np.zeros(n_units + 1, np.int64)
-    start, size = (np.array([s[n] for s in spans], np.int64) for n in ("start", "size"))
-    np.add.at(edges, start, 1)
-    np.add.at(edges, start + size + window - 1, -1)
+    edges = np.bincount(start, minlength=n_units + 1) - np.bincount(start + size + window - 1, minlength=n_units + 1)
     return np.cumsum(edges[:-1]) > 0

@@ -6,16 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.session import scratch_folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the cluster's checkpoint folder and return the written table.
 
     This cuts the lineage: a lost executor costs a re-read of the files, not a
-    second run of the steps before them, and later steps see fixed rows.
+    second run of the steps before them, and later steps see fixed rows.  The
+    shuffle files of those steps go as soon as the table is written.
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, label)
-    df.write.parquet(folder)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(folder)
 
 
