@@ -39,10 +39,15 @@ def _small(table: DataFrame) -> DataFrame:
 
 def _windows(items: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
     """``item_id, window``: each distinct window of each item."""
-    own = items.select(F.col(id_col).cast("string").alias("item_id"), words(F.col(text_col)).alias("words"))
-    last = F.greatest(F.size("words") - width, F.lit(0))
-    windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("words", i + 1, width))
-    return own.where("item_id is not null and size(words) > 0").select("item_id", F.explode(windows).alias("window")).distinct()
+
+    def cut(own: Column) -> Column:
+        last = F.greatest(F.size(own) - width, F.lit(0))
+        return F.when(F.size(own) > 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(own, i + 1, width)))
+
+    # Inside transform() the words are split once per item, not once per window.
+    windows = F.transform(F.array(words(F.col(text_col))), cut)[0]
+    own = items.where(F.col(id_col).isNotNull())
+    return own.select(F.col(id_col).cast("string").alias("item_id"), F.explode(windows).alias("window")).distinct()
 
 
 def find_contamination(

@@ -33,6 +33,8 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
 #: Largest distance from the language, and the least words for it to count.
 MAX_CHARACTER_DISTANCE, CHARACTER_MIN_WORDS = 0.2, 20
 MAX_COMMON_WORD_DISTANCE, COMMON_WORD_MIN_WORDS = 0.24, 100
+#: Languages whose references are sent to every executor; beyond that, the join shuffles.
+MAX_BROADCAST_LANGUAGES = 10_000
 CHARACTER_CLASSES = ["lower", "upper", "digits", "symbols", "punctuation"]
 
 
@@ -147,6 +149,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         _median_shares("characters", len(CHARACTER_CLASSES)).alias("usual_characters"),
         _median_shares("common", N_COMMON + 1).alias("usual_common"),
     )
+    usual = saved(usual, "languages")
+    usual = F.broadcast(usual) if usual.count() <= MAX_BROADCAST_LANGUAGES else usual
     rows = rows.join(usual, "lang", "left").select(
         *rows.columns,
         distance(F.col("characters"), F.col("usual_characters")).alias("character_distance"),
