@@ -6,7 +6,7 @@ A request body is decoded the way the shop's handlers bind JSON to a form:
 * keys match field names ignoring case (an exact-case key wins over others);
 * unknown keys are ignored;
 * a missing key or a JSON ``null`` gives the field's default;
-* a value of the wrong JSON type rejects the whole request.
+* a value of the wrong JSON type, or too large for its column, rejects the whole request.
 
 Everything runs as Spark SQL expressions over the ``VARIANT`` type, so there
 is no Python in the data path.
@@ -37,8 +37,14 @@ def body_object(body: Column | str) -> Column:
 
 
 def _as_map(col: Column) -> Column:
-    parsed = F.try_parse_json(col)
-    return F.try_variant_get(parsed, "$", "map<string,variant>")
+    """The object in ``col`` as a map; NULL if anything but white space stands before or after it.
+
+    The parser stops at the end of the first value.  Inside brackets and inside
+    braces, whatever follows the object breaks at least one of the two.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), col, F.lit("]"))), "$", "array<variant>")
+    alone = (F.size(listed) == 1) & F.try_parse_json(F.concat(F.lit('{"body":'), col, F.lit("}"))).isNotNull()
+    return F.when(alone, F.try_variant_get(F.get(listed, F.lit(0)), "$", "map<string,variant>"))
 
 
 def field_value(obj: Column, name: str) -> Column:
@@ -104,7 +110,7 @@ def decode_body(body: Column | str, fields: dict[str, str]) -> Column:
         value = field_value(obj, name)
         vtype = F.schema_of_variant(value)
         absent = value.isNull() | (vtype == F.lit("VOID"))
-        ok = ok & (absent | _type_ok(vtype, kind))
+        ok = ok & (absent | (_type_ok(vtype, kind) & _typed(value, kind).isNotNull()))
         sql_type = _SQL_TYPES[kind.rstrip("?")]
         out[name] = F.when(absent, _default(kind)).otherwise(_typed(value, kind)).cast(sql_type)
     parts = [ok.alias("ok")]
@@ -139,7 +145,7 @@ def decoded(df: DataFrame, fields: dict[str, str], body: str = "body", out: str
         kind = fields[name]
         value, vtype = F.col(f"__jb_v{i}"), F.col(f"__jb_t{i}")
         absent = value.isNull() | (vtype == F.lit("VOID"))
-        ok = ok & (absent | _type_ok(vtype, kind))
+        ok = ok & (absent | (_type_ok(vtype, kind) & _typed(value, kind).isNotNull()))
         sql_type = _SQL_TYPES[kind.rstrip("?")]
         values.append(F.when(absent, _default(kind)).otherwise(_typed(value, kind)).cast(sql_type).alias(name))
     staged = staged.select("*", ok.alias("__jb_ok"), *[v.alias(f"__jb_x{i}") for i, v in enumerate(values)])

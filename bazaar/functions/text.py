@@ -17,10 +17,10 @@ _WS = r"\p{IsWhite_Space}"
 _TRIM_RE = rf"^{_WS}+|{_WS}+$"
 
 # An integer as a form field may hold it: optional sign, then digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  No spaces, no thousands separators.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -46,7 +46,7 @@ def like_pattern(q: Column | str) -> Column:
     so it is dropped first (Spark rejects such escapes).  A backslash at the
     very end escapes the closing ``%``, as it would in the shop's database.
     """
-    text = F.regexp_replace(_col(q), r"\\([^%_\\])", "$1")
+    text = F.regexp_replace(_col(q), r"(\\[\\%_])|\\(?=[^\\%_])", "$1")
     return F.concat(F.lit("%"), text, F.lit("%"))
 
 

@@ -401,14 +401,18 @@ def delete_order_outcomes(web_orders: DataFrame, requests: DataFrame) -> DataFra
 # --------------------------------------------------------------------------- order-list replay
 
 
+#: More orders than any shop has; larger limits and offsets mean the same and would overflow.
+MAX_POSITION = 1 << 40
+
+
 def order_list_requests(requests: DataFrame) -> DataFrame:
     """Typed order-list requests: ``seq``, ``limit``, ``offset``, ``user_id``, ``failed``."""
     limit = query_int("query", "limit", DEFAULT_ORDER_PAGE)
     offset = query_int("query", "offset", 0)
     parsed = requests.select(
         "seq",
-        F.coalesce(limit, F.lit(0)).alias("limit"),
-        F.coalesce(offset, F.lit(0)).alias("offset"),
+        F.least(F.coalesce(limit, F.lit(0)), F.lit(MAX_POSITION)).alias("limit"),
+        F.least(F.coalesce(offset, F.lit(0)), F.lit(MAX_POSITION)).alias("offset"),
         F.coalesce(query_param("query", "user_id"), F.lit("")).alias("user_id"),
     )
     return parsed.withColumn("failed", (F.col("limit") < 0) | (F.col("offset") < 0))

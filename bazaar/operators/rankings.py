@@ -66,8 +66,8 @@ def best_sellers_daily(
     catalog = products.select("product_id", "id", "updated_at")
     sold = sold.join(catalog, "product_id")
     recent_order = [F.col("updated_at").desc_nulls_first(), F.col("id").desc()]
-    filler = catalog.orderBy(*recent_order).limit(max(limit, 0))
-    # Every day gets the same small filler (at most ``limit`` products).
+    # Every day gets the same filler: at most ``limit`` products, or the whole catalog without a limit.
+    filler = catalog.orderBy(*recent_order).limit(limit) if limit > 0 else catalog
     filler_rows = filler.select(
         "product_id", "id", "updated_at", F.lit(0).cast("bigint").alias("sold_in_range"),
         F.explode(F.sequence(F.lit(first_day), F.lit(end))).alias("day"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import json_body as jb
@@ -64,6 +64,18 @@ def _key(spec: RouteSpec):
     return path, path.isNotNull()
 
 
+def without_secrets(body: Column) -> Column:
+    """``body`` up to the first secret field, whatever its value looks like.
+
+    A rejected body may be cut off or wrongly typed, so there is no telling where
+    the value ends.  Escapes can spell a field's name in other ways; a body that
+    has any is withheld whole.
+    """
+    names = "|".join(sorted(SECRET_FIELDS))
+    cut = F.regexp_replace(body, rf'(?is)"\s*({names})\s*".*', '"$1": (removed)')
+    return F.when(body.contains("\\u"), F.lit("(removed)")).otherwise(cut)
+
+
 def decode_route(requests: DataFrame, spec: RouteSpec) -> DataFrame:
     """Typed rows of one route: seq, received_at, kind, key, status, fields (JSON), rejected_body."""
     rows = requests.where((F.col("method") == spec.method) & F.col("route").isin(list(spec.routes)))
@@ -76,11 +88,12 @@ def decode_route(requests: DataFrame, spec: RouteSpec) -> DataFrame:
     else:
         fields = F.lit(None).cast("string")
         body_ok = F.lit(True)
+    secret = SECRET_FIELDS & set(spec.fields or ())
     status = F.when(~key_ok, F.lit("invalid_key")).when(~body_ok, F.lit("invalid_body")).otherwise(F.lit("ok"))
     return rows.select(
         "seq", "received_at", F.lit(spec.kind).alias("kind"), key.alias("key"), status.alias("status"),
         F.when(status == "ok", fields).alias("fields"),
-        F.when(status != "ok", F.col("body")).alias("rejected_body"),
+        F.when(status != "ok", without_secrets(F.col("body")) if secret else F.col("body")).alias("rejected_body"),
     )
 
 

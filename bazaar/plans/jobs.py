@@ -10,6 +10,9 @@ folder only after the job returns.
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +30,17 @@ def _pin(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _source(spark: SparkSession, root: str, target: str) -> ShopTables:
+    """Tables below ``root``, unless the job would write its results over them and a rerun then apply them twice."""
+    plain = [os.path.normpath(re.sub(r"^file:/+", "/", path)) for path in (root, target)]
+    if plain[0] == plain[1]:
+        raise ValueError(f"the target folder must differ from the source folder {root}")
+    return ShopTables(spark, root)
+
+
 def place_orders_job(spark: SparkSession, root: str, target: str) -> dict[str, str]:
     """Check out every cart; write web_orders, order_lines, stock and the outcomes."""
-    t = ShopTables(spark, root)
+    t = _source(spark, root, target)
     result = orders.place_orders(t.carts, t.products, t.web_orders, t.order_lines, t.stock)
     new_orders = _pin(result["new_orders"])
     new_lines = _pin(result["new_lines"])
@@ -43,7 +54,7 @@ def place_orders_job(spark: SparkSession, root: str, target: str) -> dict[str, s
 
 def record_sales_job(spark: SparkSession, root: str, target: str) -> dict[str, str]:
     """Admit and record sale requests; write pos_sales, stock and the outcomes."""
-    t = ShopTables(spark, root)
+    t = _source(spark, root, target)
     new_sales, outcomes, closing = pos.record_sales(t.sale_requests, t.stock, t.pos_sales)
     new_sales = _pin(new_sales)
     return {
@@ -55,7 +66,7 @@ def record_sales_job(spark: SparkSession, root: str, target: str) -> dict[str, s
 
 def catalog_changes_job(spark: SparkSession, root: str, target: str) -> dict[str, str]:
     """Apply feed uploads and logged product changes in arrival order; write products."""
-    t = ShopTables(spark, root)
+    t = _source(spark, root, target)
     products, outcomes = apply_catalog_changes(t.products, t.product_feed, t.api_requests)
     return {
         "products": write_table(_pin(products), target, "products"),
@@ -65,7 +76,7 @@ def catalog_changes_job(spark: SparkSession, root: str, target: str) -> dict[str
 
 def people_changes_job(spark: SparkSession, root: str, target: str) -> dict[str, str]:
     """Register sign-ups and apply profile edits; write shoppers and staff."""
-    t = ShopTables(spark, root)
+    t = _source(spark, root, target)
     signups = requests_for(t.api_requests, "POST", "/customers")
     edits = requests_for(t.api_requests, "PUT", CUSTOMER_EDIT_ROUTES)
     shoppers = people.update_customers(people.append_customers(t.shoppers, people.add_customers(t.shoppers, signups)),
@@ -82,7 +93,7 @@ def people_changes_job(spark: SparkSession, root: str, target: str) -> dict[str,
 
 def order_changes_job(spark: SparkSession, root: str, target: str) -> dict[str, str]:
     """Apply order patches, then deletes; write web_orders."""
-    t = ShopTables(spark, root)
+    t = _source(spark, root, target)
     patched = orders.patch_orders(t.web_orders, requests_for(t.api_requests, "PUT", ORDER_KEY_ROUTES))
     kept = orders.delete_orders(patched, requests_for(t.api_requests, "DELETE", ORDER_KEY_ROUTES))
     return {"web_orders": write_table(_pin(kept), target, "web_orders")}

@@ -61,14 +61,19 @@ SELECT day, rank::BIGINT AS rank, product_id, sold_in_range FROM r WHERE rank <=
 """
 
 
+#: A century: longer spans reach back before every order and would overflow.
+MAX_DAYS = 36_525
+
+
 def popular_requests(api_requests: DataFrame) -> DataFrame:
     """Logged best-seller requests with mode, days and limit read from the query string."""
     rows = requests_for(api_requests, "GET", "/popular")
+    days = F.coalesce(query_int("query", "days", 30), F.lit(30))
     return rows.select(
         "seq",
         F.col("received_at").alias("as_of"),
         F.coalesce(query_param("query", "mode"), F.lit("auto")).alias("mode"),
-        F.coalesce(query_int("query", "days", 30), F.lit(30)).cast("int").alias("days"),
+        F.greatest(F.least(days, F.lit(MAX_DAYS)), F.lit(-MAX_DAYS)).cast("int").alias("days"),
         F.coalesce(query_int("query", "limit", 12), F.lit(12)).alias("limit"),
     )
 

@@ -81,7 +81,8 @@ def catalog_intervals(products: DataFrame, feed: DataFrame, api_requests: DataFr
         "product_id", F.col("seq").alias("__from"), F.lead("seq").over(following).alias("__to"),
         "__exists", "__stock", "__name", "__price",
     )
-    first_change = events.groupBy("product_id").agg(F.min("seq").alias("__first"))
+    # The opening state lasts until the first change that took effect, not the first one asked for.
+    first_change = changes.groupBy("product_id").agg(F.min("__from").alias("__first"))
     opening = products.select("product_id", F.col("quantity").alias("__stock"), F.col("name").alias("__name"),
                               F.col("sell_price").alias("__price")).join(first_change, "product_id", "left").select(
         "product_id", F.lit(_NEVER).cast("bigint").alias("__from"), F.col("__first").alias("__to"),

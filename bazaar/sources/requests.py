@@ -34,7 +34,7 @@ def with_body(requests: DataFrame, fields: dict[str, str], name: str = "b") -> D
     return decoded(requests, fields, "body", name)
 
 
-INTEGER_KEY = r"^[+-]?[0-9]+$"
+INTEGER_KEY = r"^[+-]?[0-9]+\z"
 
 
 def integer_key(path_key: str = "path_key") -> F.Column:
