@@ -29,7 +29,9 @@ from bazaar.operators.numbering import number_rows
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Words a worker remembers the token ids of, at most.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
+#: Marks that often follow a word.
+MARKS = b".,;:!?*#$%&|)"
 
 
 class WordIds(dict):
@@ -46,13 +48,13 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(word) > 1 and word[-1:] in b".," and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]  # a letter and a mark never share a token
+        bare = word.rstrip(MARKS)
+        if bare != word and bare[-1:].isalpha():
+            ids = self[bare] + self[word[len(bare) :]]  # a letter and a mark never share a token
         else:
             ids = self.encode(word.decode())
-        self[word] = ids
+        if len(self) < REMEMBERED:
+            self[word] = ids
         return ids
 
     def of(self, text: bytes) -> bytes:
