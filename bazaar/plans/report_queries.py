@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.query_string import query_int, query_param
-from bazaar.operators import inventory, rankings
+from bazaar.operators import inventory, rankings, reports
 from bazaar.plans.catalog_queries import AS_OF, DAYS
 from bazaar.plans.order_queries import CART_VERDICT_CTES
 from bazaar.sources.requests import requests_for
@@ -38,8 +38,60 @@ def approx_best_sellers_query(spark: SparkSession, root: str) -> DataFrame:
     return rankings.approx_best_sellers(t.web_orders, t.order_lines, AS_OF, DAYS, 12, 0.001)
 
 
+def sales_report_query(spark: SparkSession, root: str) -> DataFrame:
+    """Daily units and takings of both channels by product category."""
+    t = ShopTables(spark, root)
+    return reports.sales_report(t.web_orders, t.order_lines, t.pos_sales, t.products)
+
+
+def stock_cover_query(spark: SparkSession, root: str) -> DataFrame:
+    """Days that the stock of every SKU lasts, for reordering."""
+    t = ShopTables(spark, root)
+    return reports.stock_cover(t.stock, t.web_orders, t.order_lines, t.pos_sales, AS_OF, DAYS)
+
+
+def broken_references_query(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that name an order, product, customer or employee that doesn't exist."""
+    t = ShopTables(spark, root)
+    return reports.broken_references(t.products, t.stock, t.web_orders, t.order_lines, t.pos_sales, t.shoppers, t.staff)
+
+
 # --------------------------------------------------------------------------- reference SQL
 
+SALES_REPORT_SQL = """
+WITH s AS (
+  SELECT CAST(o.created_at AS DATE) AS day, 'web' AS channel, l.product_id, l.quantity, l.price * l.quantity AS amount
+  FROM order_lines l JOIN web_orders o ON o.id = l.order_id WHERE o.status IN ('paid', 'shipped', 'completed')
+  UNION ALL SELECT CAST(sale_date AS DATE), 'pos', product_id, quantity, total_price FROM pos_sales)
+SELECT s.day, s.channel, NULLIF(p.category, '') AS category, SUM(s.quantity)::BIGINT AS units, SUM(s.amount)::DECIMAL(22, 2) AS amount
+FROM s LEFT JOIN products p ON p.product_id = s.product_id GROUP BY 1, 2, 3
+"""
+
+STOCK_COVER_SQL = """
+WITH b AS (SELECT product_id, arg_max(quantity, (updated_at, quantity)) AS quantity FROM stock GROUP BY product_id),
+u AS (SELECT product_id, SUM(quantity) AS n FROM (
+        SELECT l.product_id, l.quantity FROM order_lines l JOIN web_orders o ON o.id = l.order_id
+        WHERE o.created_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00'
+        UNION ALL SELECT product_id, quantity FROM pos_sales WHERE sale_date >= TIMESTAMPTZ '2026-06-01 00:00:00+00')
+      GROUP BY product_id)
+SELECT b.product_id, b.quantity::BIGINT AS quantity, COALESCE(u.n, 0)::BIGINT AS units_out,
+       CASE WHEN u.n > 0 THEN b.quantity::DOUBLE * 30 / u.n END AS days_left
+FROM b LEFT JOIN u ON u.product_id = b.product_id
+"""
+
+BROKEN_REFERENCES_SQL = """
+SELECT 'order_lines' AS table_name, 'order_id' AS column_name, id::BIGINT AS id, order_id::VARCHAR AS value
+FROM order_lines WHERE order_id NOT IN (SELECT id FROM web_orders)
+UNION ALL SELECT 'order_lines', 'product_id', id, product_id FROM order_lines WHERE product_id NOT IN (SELECT product_id FROM products)
+UNION ALL SELECT 'pos_sales', 'product_id', id, product_id FROM pos_sales WHERE product_id NOT IN (SELECT product_id FROM products)
+UNION ALL SELECT DISTINCT 'stock', 'product_id', NULL::BIGINT, product_id FROM stock WHERE product_id NOT IN (SELECT product_id FROM products)
+UNION ALL SELECT 'web_orders', 'user_id', id, user_id FROM web_orders
+WHERE user_id NOT IN (SELECT customer_id FROM shoppers UNION ALL SELECT employee_id FROM staff)
+UNION ALL SELECT 'pos_sales', 'employee_id', id, employee_id FROM pos_sales WHERE employee_id NOT IN (SELECT employee_id FROM staff)
+UNION ALL SELECT 'pos_sales', 'customer_id', id, customer_id FROM pos_sales
+WHERE customer_id <> '' AND customer_id NOT IN (SELECT customer_id FROM shoppers)
+"""
+
 INVENTORY_DRIFT_SQL = """
 WITH c AS (SELECT product_id, arg_min(quantity, id) AS q FROM products GROUP BY product_id),
 s AS (SELECT product_id, arg_max(quantity, (updated_at, quantity)) AS q FROM (SELECT DISTINCT * FROM stock) GROUP BY product_id)
