@@ -223,6 +223,12 @@ def similar_documents(
 
 
 def keep_one_of_each(docs: DataFrame, found: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that come first in their group of near-copies, all columns as they were."""
-    first = found.where("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(first, id_col, "left_semi")
+    """The rows of ``docs`` that come first in their group of near-copies, all columns as they were.
+
+    An id names one document: of rows that repeat it, one stays.  Rows without an
+    id can't be told apart in ``found``, so all of them stay.
+    """
+    first = found.where("doc_id = component_id").groupBy(F.col("doc_id").alias(id_col)).agg(F.count("*").alias("__rows"))
+    single = docs.join(first.where("__rows = 1").select(id_col), id_col, "left_semi")
+    repeated = docs.join(first.where("__rows > 1").select(id_col), id_col, "left_semi").dropDuplicates([id_col])
+    return docs.where(docs[id_col].isNull()).unionByName(single).unionByName(repeated)
