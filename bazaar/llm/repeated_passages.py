@@ -1,11 +1,10 @@
 """Passages of many words that documents share, removed from all but the first.
 
-Every window of words is an edge of a de Bruijn graph, leading from its first
-words to its last.  Where documents agree, their edges form a path without
-branches, which is compacted to one identifier; Spark brings equal paths
-together, and only paths that branch off from each other are taken apart into
-windows again (see :mod:`bazaar.llm.repeated_windows`).  Document and position of
-every path say what to cut.
+Windows of words are dealt into buckets by their smallest gram, a string of a few
+words, and neighbours of one bucket travel as one run.  Equal runs are settled at
+once, differing ones window by window (see :mod:`bazaar.llm.repeated_windows`).
+No de Bruijn graph is built: it would need a row for every window, about twenty
+times as many as there are runs.  Document and position of every run say what to cut.
 """
 
 from __future__ import annotations
