@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from bazaar.llm import (
     decontamination,
+    language_model,
+    lexical_search,
     packing,
     quality_model,
     quality_rules,
@@ -99,3 +101,17 @@ def repeated_passages_query(spark: SparkSession, root: str) -> DataFrame:
     return repeated_passages.remove_repeated_passages(read(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def lexical_search_query(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark text best by weighted words."""
+    return lexical_search.search(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def language_model_query(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model learned without a seventh of the ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = language_model.score(read(spark, root, "documents"), learn=~held_out)
+    return scored.withColumn("held_out", ~F.col("learned")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

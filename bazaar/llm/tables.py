@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bazaar.session import scratch_folder
+from bazaar.session import prepare, scratch_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -29,6 +29,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` below ``root``: one Parquet file or a folder of them."""
+    prepare(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
