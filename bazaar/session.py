@@ -2,13 +2,16 @@
 
 The operators read timestamps as UTC instants and format them in UTC, so the
 session time zone must be UTC.  Jobs that cut lineage write checkpoints under
-the folder the cluster names in ``spark.checkpoint.dir``; the library reads
-that setting and never picks a machine-local folder by itself.
+the folder the cluster names in ``spark.checkpoint.dir``.  Only a local session,
+which has no other machine to share files with, may leave that setting out.
 """
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -23,14 +26,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Taken from the SparkContext when one is set there, else from the
     ``spark.checkpoint.dir`` setting (which is then installed on the context).
-    Raises when neither is set: checkpoints must go to storage every executor
-    can reach, which only the deployment knows.
+    With neither, a local session gets a temporary folder and a cluster an error:
+    checkpoints must go to storage every executor can reach, which only the
+    deployment knows.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="bazaar-checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage (for example an HDFS or object-store folder)"
@@ -52,10 +58,6 @@ def ship_package(spark: SparkSession) -> None:
     installed package once per SparkContext and adds it with ``addPyFile``
     for sessions started without it.
     """
-    import os
-    import tempfile
-    import zipfile
-
     sc = spark.sparkContext
     if getattr(sc, "_bazaar_shipped", False):
         return
@@ -70,3 +72,9 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     sc._bazaar_shipped = True
+
+
+def prepare(spark: SparkSession) -> None:
+    """Get a session ready for the library: time zone, and the package in Python workers."""
+    ensure_utc(spark)
+    ship_package(spark)

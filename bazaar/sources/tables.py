@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.session import prepare
 from bazaar.sources.schemas import ALL_TABLES
 
 
@@ -82,7 +83,7 @@ def read_jdbc(
 
 
 class ShopTables:
-    """Lazy access to every table under one root folder.
+    """Lazy access to every table under one root folder, in a session made ready for the operators.
 
     ``ShopTables(spark, root).products`` reads ``products`` with its schema.
     Each access builds a fresh plan; Spark reuses nothing between them unless
@@ -90,6 +91,7 @@ class ShopTables:
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        prepare(spark)
         self.spark = spark
         self.root = root
         self.fmt = fmt
