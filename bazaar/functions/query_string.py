@@ -34,9 +34,12 @@ def query_list(query: Column | str, name: str) -> Column:
     return F.filter(parts, lambda s: s != F.lit(""))
 
 
+def integer(raw: Column) -> Column:
+    """``raw`` as a BIGINT if it is a decimal integer and nothing else, not even a final newline; else NULL."""
+    return F.when(raw.rlike(r"^[+-]?[0-9]+\z"), raw.try_cast("bigint"))
+
+
 def query_int(query: Column | str, name: str, default: int) -> Column:
     """Integer parameter; ``default`` when absent, NULL when present but not an integer."""
     raw = query_param(query, name)
-    return F.when(raw.isNull(), F.lit(default).cast("bigint")).otherwise(
-        F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast("bigint"))
-    )
+    return F.when(raw.isNull(), F.lit(default).cast("bigint")).otherwise(integer(raw))

@@ -18,6 +18,7 @@ from bazaar.operators import changes
 from bazaar.operators.codes import next_id_base
 from bazaar.operators.numbering import number_rows
 from bazaar.operators.stock_fold import opening_balances
+from bazaar.operators.timeline import as_changes
 from bazaar.session import checkpoint_dir
 from bazaar.sources.requests import integer_key
 
@@ -353,9 +354,9 @@ def _decoded_patches(requests: DataFrame) -> DataFrame:
 def _patch_verdict() -> Column:
     some = F.col("b.status").isNotNull() | F.col("b.payment_status").isNotNull() | F.col("b.payment_ref").isNotNull()
     return (
-        F.when(F.col("__id").isNull(), F.lit("invalid_key"))
-        .when(~F.col("b.ok"), F.lit("invalid_body"))
+        F.when(~F.col("b.ok"), F.lit("invalid_body"))
         .when(~some, F.lit("no_fields"))
+        .when(F.col("__id").isNull(), F.lit("invalid_key"))
     )
 
 
@@ -376,26 +377,20 @@ def patch_orders(web_orders: DataFrame, requests: DataFrame) -> DataFrame:
                                  always=["updated_at"])
 
 
-def patch_order_outcomes(web_orders: DataFrame, requests: DataFrame) -> DataFrame:
-    decoded = _decoded_patches(requests).withColumn("__verdict", _patch_verdict())
-    checked = changes.key_exists(decoded, "__id", web_orders, "id")
-    outcome = F.coalesce(F.col("__verdict"),
-                         F.when(F.col("__exists"), F.lit("applied")).otherwise(F.lit("not_found")))
-    return checked.select("seq", outcome.alias("outcome"))
-
-
 def delete_orders(web_orders: DataFrame, requests: DataFrame) -> DataFrame:
     """Remove order headers named by valid delete requests (lines and stock stay)."""
     keys = requests.select(integer_key().alias("id")).where(F.col("id").isNotNull())
     return web_orders.join(keys, "id", "left_anti")
 
 
-def delete_order_outcomes(web_orders: DataFrame, requests: DataFrame) -> DataFrame:
-    keyed = requests.select("seq", integer_key().alias("__id"))
-    checked = changes.key_exists(keyed, "__id", web_orders, "id")
-    outcome = (F.when(F.col("__id").isNull(), F.lit("invalid_key"))
-               .when(F.col("__exists"), F.lit("applied")).otherwise(F.lit("not_found")))
-    return checked.select("seq", outcome.alias("outcome"))
+def order_changes(patches: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Patch and delete requests as changes to orders by id, for :mod:`bazaar.operators.timeline`."""
+    columns = ["status", "payment_status", "payment_ref"]
+    values = {c: F.col(f"b.{c}") for c in columns} | {"updated_at": F.col("received_at")}
+    patched = as_changes(_decoded_patches(patches), F.col("__id"), "id", "change", _patch_verdict(), values)
+    no_key = F.when(integer_key().isNull(), F.lit("invalid_key"))
+    deleted = as_changes(deletes, integer_key(), "id", "delete", no_key)
+    return patched.unionByName(deleted, allowMissingColumns=True)
 
 
 # --------------------------------------------------------------------------- order-list replay

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import json_body as jb
-from bazaar.functions.text import trim_ws
+from bazaar.functions.text import format_code, trim_ws
 from bazaar.operators import changes
 from bazaar.operators.codes import (
     assign_customer_codes,
@@ -22,7 +22,7 @@ from bazaar.operators.codes import (
     next_id_base,
     number_batch,
 )
-from bazaar.functions.text import format_code
+from bazaar.operators.timeline import as_changes
 
 DIRECTORY_COLUMNS = ["id", "customer_id", "firstname", "lastname", "address", "phone", "email", "created_at"]
 ROSTER_COLUMNS = ["id", "employee_id", "name", "address", "phone", "email", "position", "salary", "hire_date",
@@ -197,8 +197,25 @@ def append_employees(staff: DataFrame, new: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- edits
 
 
-def _decoded_edits(requests: DataFrame, fields: dict[str, str]) -> DataFrame:
-    return jb.decoded(requests, fields).select("seq", "received_at", "path_key", "b")
+CUSTOMER_EDIT_COLUMNS = ["firstname", "lastname", "address", "phone", "email", "updated_at"]
+EMPLOYEE_EDIT_COLUMNS = ["name", "address", "phone", "email", "updated_at"]
+
+
+def _edits(requests: DataFrame, fields: dict[str, str], key: str, columns: dict[str, str]) -> DataFrame:
+    decoded = jb.decoded(requests, fields).select("seq", "received_at", "path_key", "b")
+    values = {column: F.col(f"b.{field}") for column, field in columns.items()} | {"updated_at": F.col("received_at")}
+    return as_changes(decoded, F.col("path_key"), key, "change", F.when(~F.col("b.ok"), F.lit("invalid_body")), values)
+
+
+def customer_edits(requests: DataFrame) -> DataFrame:
+    """Profile edits as changes to customers by code, for :mod:`bazaar.operators.timeline`."""
+    renamed = {"firstname": "first_name", "lastname": "last_name"}
+    return _edits(requests, CUSTOMER_EDIT_FIELDS, "customer_id", {c: renamed.get(c, c) for c in CUSTOMER_EDIT_COLUMNS[:-1]})
+
+
+def employee_edits(requests: DataFrame) -> DataFrame:
+    """Edits as changes to employees by code, for :mod:`bazaar.operators.timeline`."""
+    return _edits(requests, EMPLOYEE_EDIT_FIELDS, "employee_id", {c: c for c in EMPLOYEE_EDIT_COLUMNS[:-1]})
 
 
 def update_customers(shoppers: DataFrame, requests: DataFrame) -> DataFrame:
@@ -207,39 +224,20 @@ def update_customers(shoppers: DataFrame, requests: DataFrame) -> DataFrame:
     A missing first name, last name or email becomes '', a missing address
     or phone becomes NULL; ``updated_at`` is the request's arrival time.
     """
-    edits = _decoded_edits(requests, CUSTOMER_EDIT_FIELDS).where(F.col("b.ok")).select(
-        F.col("path_key").alias("customer_id"), "seq",
-        F.col("b.first_name").alias("firstname"), F.col("b.last_name").alias("lastname"),
-        F.col("b.address").alias("address"), F.col("b.phone").alias("phone"), F.col("b.email").alias("email"),
-        F.col("received_at").alias("updated_at"),
-    )
-    columns = ["firstname", "lastname", "address", "phone", "email", "updated_at"]
+    edits = customer_edits(requests).where("reason is null")
+    columns = CUSTOMER_EDIT_COLUMNS
     last = changes.latest_per_key(edits, "customer_id", columns)
     return changes.apply_overwrites(shoppers, last, "customer_id", columns)
 
 
-def update_customer_outcomes(shoppers: DataFrame, requests: DataFrame) -> DataFrame:
-    decoded = changes.key_exists(_decoded_edits(requests, CUSTOMER_EDIT_FIELDS), "path_key", shoppers, "customer_id")
-    return changes.outcomes(decoded, F.col("b.ok"), F.col("__exists"))
-
-
 def update_employees(staff: DataFrame, requests: DataFrame) -> DataFrame:
     """Apply employee edits to name, address, phone and email; position and salary stay."""
-    edits = _decoded_edits(requests, EMPLOYEE_EDIT_FIELDS).where(F.col("b.ok")).select(
-        F.col("path_key").alias("employee_id"), "seq",
-        *[F.col(f"b.{c}").alias(c) for c in ["name", "address", "phone", "email"]],
-        F.col("received_at").alias("updated_at"),
-    )
-    columns = ["name", "address", "phone", "email", "updated_at"]
+    edits = employee_edits(requests).where("reason is null")
+    columns = EMPLOYEE_EDIT_COLUMNS
     last = changes.latest_per_key(edits, "employee_id", columns)
     return changes.apply_overwrites(staff, last, "employee_id", columns)
 
 
-def update_employee_outcomes(staff: DataFrame, requests: DataFrame) -> DataFrame:
-    decoded = changes.key_exists(_decoded_edits(requests, EMPLOYEE_EDIT_FIELDS), "path_key", staff, "employee_id")
-    return changes.outcomes(decoded, F.col("b.ok"), F.col("__exists"))
-
-
 __all__ = [
     "add_customers", "add_employees", "assign_customer_codes", "assign_employee_codes", "customer_directory",
     "employee_roster", "lookup_customers", "lookup_employees", "match_customers_by_email", "update_customers",

@@ -15,7 +15,8 @@ from bazaar.functions import json_body as jb
 from bazaar.functions.text import format_code
 from bazaar.operators import changes
 from bazaar.operators.codes import SALE_PREFIX, number_batch, sale_bases
-from bazaar.operators.stock_fold import fold_events, opening_balances
+from bazaar.operators.stock_fold import BLOCK_ROWS, fold_events, opening_balances
+from bazaar.operators.timeline import as_changes
 
 REJECTED = "insufficient_stock_or_unknown_product"
 
@@ -31,7 +32,7 @@ def distinct_requests(sale_requests: DataFrame) -> DataFrame:
 
 
 def admit_sales(
-    sale_requests: DataFrame, stock: DataFrame, partitions: int | None = None
+    sale_requests: DataFrame, stock: DataFrame, partitions: int | None = None, block_rows: int = BLOCK_ROWS, save: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Judge every sale request in arrival order against a running balance per SKU.
 
@@ -40,7 +41,8 @@ def admit_sales(
     (``accepted`` or ``insufficient_stock_or_unknown_product``) and
     ``balance_after`` (NULL for SKUs without a stock row).
     ``closing_stock`` is the new stock table: each SKU's balance after its
-    last request, ``updated_at`` moved to its last accepted request.
+    last request, ``updated_at`` moved to its last accepted request.  With
+    ``save`` the decisions are checkpointed, for callers that use both.
     """
     requests = distinct_requests(sale_requests)
     # Events come from the raw requests: the fold drops repeated deliveries
@@ -49,7 +51,7 @@ def admit_sales(
         "product_id", "seq", F.lit(0).cast("bigint").alias("sub"), "quantity", F.lit(False).alias("forced")
     )
     opening = opening_balances(stock)
-    decisions, closing = fold_events(events, opening, partitions)
+    decisions, closing = fold_events(events, opening, partitions, block_rows, save)
     outcomes = decisions.select(
         "seq", "product_id", "quantity",
         F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit(REJECTED)).alias("outcome"),
@@ -71,7 +73,7 @@ def admit_sales(
 
 
 def record_sales(
-    sale_requests: DataFrame, stock: DataFrame, pos_sales: DataFrame,
+    sale_requests: DataFrame, stock: DataFrame, pos_sales: DataFrame, save: bool = False
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Admit requests and turn the accepted ones into coded sales.
 
@@ -79,9 +81,10 @@ def record_sales(
     ``seq`` plus every ``pos_sales`` column: a new id above the current
     maximum, ``SALE`` codes continuing from the latest sale's code in seq
     order, employee and customer as sent (NULL as ''), ``total_price`` as sent
-    (NULL as 0.00), and ``sale_date = created_at = received_at``.
+    (NULL as 0.00), and ``sale_date = created_at = received_at``.  ``save`` as
+    in :func:`admit_sales`.
     """
-    outcomes, closing = admit_sales(sale_requests, stock)
+    outcomes, closing = admit_sales(sale_requests, stock, save=save)
     requests = distinct_requests(sale_requests)
     accepted = requests.join(outcomes.where(F.col("outcome") == "accepted").select("seq"), "seq", "left_semi")
     numbered = number_batch(accepted)
@@ -161,17 +164,16 @@ def correct_sales(pos_sales: DataFrame, requests: DataFrame) -> DataFrame:
     return changes.apply_overwrites(pos_sales, last, "sale_id", columns)
 
 
-def correct_sale_outcomes(pos_sales: DataFrame, requests: DataFrame) -> DataFrame:
-    decoded = changes.key_exists(_decoded_corrections(requests), "path_key", pos_sales, "sale_id")
-    return changes.outcomes(decoded, F.col("b.ok"), F.col("__exists"))
-
-
 def delete_sales(pos_sales: DataFrame, requests: DataFrame) -> DataFrame:
     """Remove every sale whose code is named by a delete request (no restocking)."""
     keys = requests.select(F.col("path_key").alias("sale_id")).where(F.col("sale_id").isNotNull())
     return pos_sales.join(keys, "sale_id", "left_anti").select(*LEDGER_COLUMNS)
 
 
-def delete_sale_outcomes(pos_sales: DataFrame, requests: DataFrame) -> DataFrame:
-    decoded = changes.key_exists(requests, "path_key", pos_sales, "sale_id")
-    return changes.outcomes(decoded, F.lit(True), F.col("__exists"))
+def sale_changes(corrections: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Correction and delete requests as changes to sales by code, for :mod:`bazaar.operators.timeline`."""
+    values = {c: F.col(f"b.{c}") for c in CORRECTION_FIELDS}
+    rejected = F.when(~F.col("b.ok"), F.lit("invalid_body"))
+    corrected = as_changes(_decoded_corrections(corrections), F.col("path_key"), "sale_id", "change", rejected, values)
+    deleted = as_changes(deletes, F.col("path_key"), "sale_id", "delete", F.lit(None).cast("string"))
+    return corrected.unionByName(deleted, allowMissingColumns=True)

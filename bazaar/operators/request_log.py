@@ -88,12 +88,12 @@ def decode_route(requests: DataFrame, spec: RouteSpec) -> DataFrame:
     else:
         fields = F.lit(None).cast("string")
         body_ok = F.lit(True)
-    secret = SECRET_FIELDS & set(spec.fields or ())
     status = F.when(~key_ok, F.lit("invalid_key")).when(~body_ok, F.lit("invalid_body")).otherwise(F.lit("ok"))
     return rows.select(
         "seq", "received_at", F.lit(spec.kind).alias("kind"), key.alias("key"), status.alias("status"),
         F.when(status == "ok", fields).alias("fields"),
-        F.when(status != "ok", without_secrets(F.col("body")) if secret else F.col("body")).alias("rejected_body"),
+        # Any route may be sent a secret, whether it expects one or not.
+        F.when(status != "ok", without_secrets(F.col("body"))).alias("rejected_body"),
     )
 
 

@@ -42,11 +42,11 @@ def write_shop_tables_query(spark: SparkSession, root: str) -> DataFrame:
     deletes remove rows; each job writes complete new tables.
     """
     target = scratch_folder(spark, "shop-tables")
-    written = {}
-    written.update({f"checkout/{k}": v for k, v in jobs.place_orders_job(spark, root, f"{target}/checkout").items()})
-    written.update({f"till/{k}": v for k, v in jobs.record_sales_job(spark, root, f"{target}/till").items()})
-    written.update({f"orders/{k}": v for k, v in jobs.order_changes_job(spark, root, f"{target}/orders").items()})
-    written.update({f"people/{k}": v for k, v in jobs.people_changes_job(spark, root, f"{target}/people").items()})
+    steps = {
+        "catalog": jobs.catalog_changes_job, "checkout": jobs.place_orders_job, "till": jobs.record_sales_job,
+        "orders": jobs.order_changes_job, "sales": jobs.sale_changes_job, "people": jobs.people_changes_job,
+    }
+    written = {f"{step}/{name}": path for step, job in steps.items() for name, path in job(spark, root, f"{target}/{step}").items()}
     return jobs.written_summary(spark, written).select("table", "rows")
 
 

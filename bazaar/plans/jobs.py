@@ -16,12 +16,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.operators import orders, people, pos
-from bazaar.plans.order_queries import ORDER_KEY_ROUTES
-from bazaar.plans.people_queries import CUSTOMER_EDIT_ROUTES
+from bazaar.operators import orders, pos
+from bazaar.operators.timeline import there_before
 from bazaar.plans.replays import apply_catalog_changes
+from bazaar.plans.request_log_replay import apply_request_log, changed_customers, changed_employees, changed_orders, changed_sales
 from bazaar.session import checkpoint_dir
-from bazaar.sources.requests import requests_for
 from bazaar.sources.sinks import write_table
 from bazaar.sources.tables import ShopTables
 
@@ -55,7 +54,7 @@ def place_orders_job(spark: SparkSession, root: str, target: str) -> dict[str, s
 def record_sales_job(spark: SparkSession, root: str, target: str) -> dict[str, str]:
     """Admit and record sale requests; write pos_sales, stock and the outcomes."""
     t = _source(spark, root, target)
-    new_sales, outcomes, closing = pos.record_sales(t.sale_requests, t.stock, t.pos_sales)
+    new_sales, outcomes, closing = pos.record_sales(t.sale_requests, t.stock, t.pos_sales, save=True)
     new_sales = _pin(new_sales)
     return {
         "pos_sales": write_table(t.pos_sales.unionByName(new_sales.drop("seq")), target, "pos_sales"),
@@ -74,29 +73,37 @@ def catalog_changes_job(spark: SparkSession, root: str, target: str) -> dict[str
     }
 
 
+def _written(target: str, tables: dict[str, DataFrame]) -> dict[str, str]:
+    return {name: write_table(_pin(df), target, name) for name, df in tables.items()}
+
+
 def people_changes_job(spark: SparkSession, root: str, target: str) -> dict[str, str]:
-    """Register sign-ups and apply profile edits; write shoppers and staff."""
+    """Register sign-ups and apply profile edits in arrival order; write shoppers, staff and the outcomes."""
     t = _source(spark, root, target)
-    signups = requests_for(t.api_requests, "POST", "/customers")
-    edits = requests_for(t.api_requests, "PUT", CUSTOMER_EDIT_ROUTES)
-    shoppers = people.update_customers(people.append_customers(t.shoppers, people.add_customers(t.shoppers, signups)),
-                                       edits)
-    hires = requests_for(t.api_requests, "POST", "/admin/Next_EmployeeID")
-    staff_edits = requests_for(t.api_requests, "PUT", "/admin/Employee/:emp_id")
-    staff = people.update_employees(people.append_employees(t.staff, people.add_employees(t.staff, hires)),
-                                    staff_edits)
-    return {
-        "shoppers": write_table(_pin(shoppers), target, "shoppers"),
-        "staff": write_table(_pin(staff), target, "staff"),
-    }
+    shoppers, customer_outcomes = changed_customers(t.shoppers, t.api_requests)
+    staff, employee_outcomes = changed_employees(t.staff, t.api_requests)
+    return _written(target, {"shoppers": shoppers, "customer_outcomes": customer_outcomes,
+                             "staff": staff, "employee_outcomes": employee_outcomes})
 
 
 def order_changes_job(spark: SparkSession, root: str, target: str) -> dict[str, str]:
-    """Apply order patches, then deletes; write web_orders."""
+    """Apply order patches and deletes in arrival order; write web_orders and the outcomes."""
     t = _source(spark, root, target)
-    patched = orders.patch_orders(t.web_orders, requests_for(t.api_requests, "PUT", ORDER_KEY_ROUTES))
-    kept = orders.delete_orders(patched, requests_for(t.api_requests, "DELETE", ORDER_KEY_ROUTES))
-    return {"web_orders": write_table(_pin(kept), target, "web_orders")}
+    web_orders, outcomes = changed_orders(there_before(t.web_orders), t.api_requests)
+    return _written(target, {"web_orders": web_orders, "order_outcomes": outcomes})
+
+
+def sale_changes_job(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Apply sale corrections and deletes in arrival order; write pos_sales and the outcomes."""
+    t = _source(spark, root, target)
+    pos_sales, outcomes = changed_sales(there_before(t.pos_sales), t.api_requests)
+    return _written(target, {"pos_sales": pos_sales, "sale_change_outcomes": outcomes})
+
+
+def request_log_job(spark: SparkSession, root: str, target: str) -> dict[str, str]:
+    """Replay the whole log, carts, sale requests and feed in arrival order; write every table and the outcomes."""
+    _source(spark, root, target)
+    return _written(target, apply_request_log(spark, root))
 
 
 def written_summary(spark: SparkSession, written: dict[str, str]) -> DataFrame:

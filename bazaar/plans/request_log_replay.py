@@ -22,22 +22,23 @@ for reuse (the one-request-at-a-time shop would reissue it).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions import json_body as jb
 from bazaar.operators import orders, people, pos
 from bazaar.functions.text import format_code
 from bazaar.operators.codes import next_id_base, sale_bases
 from bazaar.operators.numbering import number_rows
 from bazaar.operators.stock_fold import fold_events, opening_balances
+from bazaar.operators.timeline import BEFORE_ALL, apply_changes, there_before
 from bazaar.plans.order_queries import ORDER_KEY_ROUTES
 from bazaar.plans.people_queries import CUSTOMER_EDIT_ROUTES
 from bazaar.plans.replays import apply_catalog_changes, catalog_events
-from bazaar.sources.requests import integer_key, requests_for
+from bazaar.sources.requests import requests_for
 from bazaar.sources.tables import ShopTables
 
-_NEVER = -(1 << 62)
 _SALE_SUB = 1 << 40
 
 
@@ -85,7 +86,7 @@ def catalog_intervals(products: DataFrame, feed: DataFrame, api_requests: DataFr
     first_change = changes.groupBy("product_id").agg(F.min("__from").alias("__first"))
     opening = products.select("product_id", F.col("quantity").alias("__stock"), F.col("name").alias("__name"),
                               F.col("sell_price").alias("__price")).join(first_change, "product_id", "left").select(
-        "product_id", F.lit(_NEVER).cast("bigint").alias("__from"), F.col("__first").alias("__to"),
+        "product_id", F.lit(BEFORE_ALL).cast("bigint").alias("__from"), F.col("__first").alias("__to"),
         F.lit(True).alias("__exists"), "__stock", "__name", "__price",
     )
     return opening.unionByName(changes)
@@ -104,62 +105,61 @@ def _lines_as_of(carts: DataFrame, intervals: DataFrame) -> DataFrame:
     )
 
 
-def _apply_keyed_changes(rows: DataFrame, key: str, created: str, events: DataFrame, columns: list[str],
-                         patch: bool) -> DataFrame:
-    """Apply changes to rows that exist when each change arrives; deletes remove rows.
+def changed_orders(orders_rows: DataFrame, api: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Web orders after all logged patches and deletes, and one outcome per request."""
+    changes = orders.order_changes(requests_for(api, "PUT", ORDER_KEY_ROUTES), requests_for(api, "DELETE", ORDER_KEY_ROUTES))
+    texts = ["status", "payment_status", "payment_ref"]
+    return apply_changes(orders_rows, "id", changes, [*texts, "updated_at"], patch=texts)
+
+
+def changed_sales(sales: DataFrame, api: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Till sales after all logged corrections and deletes, and one outcome per request."""
+    changes = pos.sale_changes(requests_for(api, "PUT", "/sales/:sale_id"), requests_for(api, "DELETE", "/sales/:sale_id"))
+    return apply_changes(sales, "sale_id", changes, list(pos.CORRECTION_FIELDS))
+
+
+def changed_customers(shoppers: DataFrame, api: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Customers after all logged sign-ups and profile edits, and one outcome per request."""
+    signups = requests_for(api, "POST", "/customers")
+    new = people.add_customers(shoppers, signups).withColumnRenamed("seq", "created")
+    rows = there_before(shoppers).unionByName(new, allowMissingColumns=True)
+    edits = people.customer_edits(requests_for(api, "PUT", CUSTOMER_EDIT_ROUTES))
+    changed, outcomes = apply_changes(rows, "customer_id", edits, people.CUSTOMER_EDIT_COLUMNS)
+    return changed, outcomes.unionByName(people.customer_signup_outcomes(signups))
 
-    ``rows`` carries ``created`` (the seq it appeared; ``_NEVER`` for rows
-    that predate the log).  ``events`` has ``key``, ``seq``, ``kind``
-    (``change`` or ``delete``) and the new values.  A change applies to a row
-    created before it and not deleted before it; with ``patch`` a NULL value
-    keeps the column.
-    """
-    deletes = events.where(F.col("kind") == "delete").select(F.col(key).alias("__dk"), F.col("seq").alias("__dseq"))
-    first_delete = rows.select(key, created).join(deletes, F.col(key) == F.col("__dk")).where(
-        F.col("__dseq") > F.col(created)
-    ).groupBy(key, created).agg(F.min("__dseq").alias("__deleted"))
-    marked = rows.join(first_delete, [key, created], "left")
-    edits = events.where(F.col("kind") == "change").select(F.col(key).alias("__ek"), "seq", *columns)
-    hits = marked.select(key, created, "__deleted").join(edits, F.col(key) == F.col("__ek")).where(
-        (F.col("seq") > F.col(created)) & (F.col("__deleted").isNull() | (F.col("seq") < F.col("__deleted")))
-    )
-    if patch:
-        aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"__new_{c}") for c in columns
-                if c != "updated_at"]
-        aggs.append(F.max_by("updated_at", "seq").alias("__new_updated_at"))
-    else:
-        aggs = [F.max_by(F.col(c), F.col("seq")).alias(f"__new_{c}") for c in columns]
-    latest = hits.groupBy(key, created).agg(*aggs, F.lit(True).alias("__hit"))
-    joined = marked.join(latest, [key, created], "left").where(F.col("__deleted").isNull())
-    hit = F.coalesce(F.col("__hit"), F.lit(False))
-    out = []
-    for c in rows.columns:
-        if c in columns:
-            new = F.col(f"__new_{c}")
-            take = hit & new.isNotNull() if (patch and c != "updated_at") else hit
-            out.append(F.when(take, new).otherwise(F.col(c)).cast(rows.schema[c].dataType).alias(c))
-        else:
-            out.append(F.col(c))
-    return joined.select(*out)
+
+def changed_employees(staff: DataFrame, api: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Employees after all logged registrations and edits, and one outcome per request."""
+    hires = requests_for(api, "POST", "/admin/Next_EmployeeID")
+    new = people.add_employees(staff, hires).withColumnRenamed("seq", "created")
+    rows = there_before(staff).unionByName(new, allowMissingColumns=True)
+    edits = people.employee_edits(requests_for(api, "PUT", "/admin/Employee/:emp_id"))
+    changed, outcomes = apply_changes(rows, "employee_id", edits, people.EMPLOYEE_EDIT_COLUMNS)
+    return changed, outcomes.unionByName(people.employee_signup_outcomes(hires))
 
 
 def apply_request_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every shop table after replaying the whole log in arrival order."""
+    """Every shop table after replaying the whole log in arrival order, and the ``outcomes`` of all its requests.
+
+    ``outcomes`` has one row per request that asks for a change: ``source`` (the
+    table it came from), ``seq`` and ``outcome``.
+    """
     t = ShopTables(spark, root)
     api = t.api_requests
 
-    products, _ = apply_catalog_changes(t.products, t.product_feed, api)
+    products, catalog_outcomes = apply_catalog_changes(t.products, t.product_feed, api)
 
     # Checkout against the catalog of the moment, and the shared stock fold.
     intervals = catalog_intervals(t.products, t.product_feed, api)
     catalog_lines = _lines_as_of(t.carts, intervals)
-    accepted, lines = orders.accepted_lines(t.carts, catalog_lines=catalog_lines)
+    verdicts, judged_lines = orders.judge_carts(t.carts, catalog_lines=catalog_lines)
+    accepted, lines = orders.priced_accepted(verdicts, judged_lines)
     cart_events = lines.select("product_id", "seq", F.col("line").alias("sub"), "quantity", F.lit(True).alias("forced"))
     requests = pos.distinct_requests(t.sale_requests)
     sale_events = requests.select("product_id", "seq", F.lit(_SALE_SUB).cast("bigint").alias("sub"), "quantity",
                                   F.lit(False).alias("forced"))
     opening = opening_balances(t.stock)
-    decisions, closing = fold_events(cart_events.unionByName(sale_events), opening)
+    decisions, closing = fold_events(cart_events.unionByName(sale_events), opening, save=True)
     touched = decisions.where("accepted").join(
         requests.select("seq", "received_at").unionByName(accepted.select("seq", "received_at")).dropDuplicates(["seq"]),
         "seq").groupBy("product_id").agg(F.max("received_at").alias("__touched"))
@@ -174,28 +174,14 @@ def apply_request_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         (F.col("n") + F.lit(next_id_base(t.web_orders))).alias("id"), "user_id", "total", F.lit("pending").alias("status"),
         method.alias("payment_method"), orders.initial_payment_status(method).alias("payment_status"),
         F.lit(None).cast("string").alias("payment_ref"), F.col("received_at").alias("created_at"),
-        F.col("received_at").alias("updated_at"), F.col("seq").alias("__created"),
+        F.col("received_at").alias("updated_at"), F.col("seq").alias("created"),
     )
     numbered_lines = number_rows(lines, [F.col("seq").asc(), F.col("line").asc()], "n")
-    new_lines = numbered_lines.join(new_orders.select(F.col("__created").alias("seq"), F.col("id").alias("order_id")),
+    new_lines = numbered_lines.join(new_orders.select(F.col("created").alias("seq"), F.col("id").alias("order_id")),
                                     "seq").select(
         (F.col("n") + F.lit(next_id_base(t.order_lines))).alias("id"), "order_id", "product_id", "name", "price",
         "quantity", "variant")
-    all_orders = t.web_orders.withColumn("__created", F.lit(_NEVER).cast("bigint")).unionByName(new_orders)
-    patches = jb.decoded(requests_for(api, "PUT", ORDER_KEY_ROUTES), orders.PATCH_FIELDS).select(
-        integer_key().alias("id"), "seq", "received_at", "b")
-    supplied = F.col("b.status").isNotNull() | F.col("b.payment_status").isNotNull() | F.col("b.payment_ref").isNotNull()
-    patch_events = patches.where(F.col("id").isNotNull() & F.col("b.ok") & supplied).select(
-        "id", "seq", F.lit("change").alias("kind"), F.col("b.status").alias("status"),
-        F.col("b.payment_status").alias("payment_status"), F.col("b.payment_ref").alias("payment_ref"),
-        F.col("received_at").alias("updated_at"))
-    order_deletes = requests_for(api, "DELETE", ORDER_KEY_ROUTES).select(integer_key().alias("id"), "seq").where(
-        F.col("id").isNotNull()).select("id", "seq", F.lit("delete").alias("kind"),
-                                        *[F.lit(None).cast(tp).alias(c) for c, tp in
-                                          [("status", "string"), ("payment_status", "string"),
-                                           ("payment_ref", "string"), ("updated_at", "timestamp")]])
-    web_orders = _apply_keyed_changes(all_orders, "id", "__created", patch_events.unionByName(order_deletes),
-                                      ["status", "payment_status", "payment_ref", "updated_at"], patch=True).drop("__created")
+    web_orders, order_outcomes = changed_orders(there_before(t.web_orders).unionByName(new_orders), api)
 
     # Till sales, then corrections and deletes in time.
     accepted_sales = requests.join(decisions.where("accepted AND NOT forced").select("seq"), "seq", "left_semi")
@@ -205,51 +191,30 @@ def apply_request_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         (F.col("n") + F.lit(id_base)).alias("id"), format_code("SALE", F.col("n") + F.lit(code_base), 3).alias("sale_id"),
         F.coalesce("employee_id", F.lit("")).alias("employee_id"), F.coalesce("customer_id", F.lit("")).alias("customer_id"),
         "product_id", "quantity", F.coalesce("total_price", F.lit(0).cast("decimal(12,2)")).alias("total_price"),
-        F.col("received_at").alias("sale_date"), F.col("received_at").alias("created_at"), F.col("seq").alias("__created"))
-    all_sales = t.pos_sales.withColumn("__created", F.lit(_NEVER).cast("bigint")).unionByName(new_sales)
-    fields = list(pos.CORRECTION_FIELDS)
-    corrections = jb.decoded(requests_for(api, "PUT", "/sales/:sale_id"), pos.CORRECTION_FIELDS).select(
-        F.col("path_key").alias("sale_id"), "seq", "b"
-    ).where(F.col("b.ok")).select("sale_id", "seq", F.lit("change").alias("kind"), *[F.col(f"b.{c}").alias(c) for c in fields])
-    sale_deletes = requests_for(api, "DELETE", "/sales/:sale_id").select(
-        F.col("path_key").alias("sale_id"), "seq", F.lit("delete").alias("kind"),
-        *[F.lit(None).cast(all_sales.schema[c].dataType).alias(c) for c in fields])
-    pos_sales = _apply_keyed_changes(all_sales, "sale_id", "__created", corrections.unionByName(sale_deletes), fields,
-                                     patch=False).drop("__created")
-
-    # People: registrations, then edits of those registered before each edit.
-    signups = people.add_customers(t.shoppers, requests_for(api, "POST", "/customers"))
-    shoppers_all = t.shoppers.withColumn("__created", F.lit(_NEVER).cast("bigint")).unionByName(
-        signups.select("id", "customer_id", "firstname", "lastname", "address", "phone", "email", "created_at",
-                       F.lit(None).cast("timestamp").alias("updated_at"), F.col("seq").alias("__created")))
-    edit_cols = ["firstname", "lastname", "address", "phone", "email", "updated_at"]
-    customer_edits = jb.decoded(requests_for(api, "PUT", CUSTOMER_EDIT_ROUTES), people.CUSTOMER_EDIT_FIELDS).select(
-        F.col("path_key").alias("customer_id"), "seq", "received_at", "b").where(F.col("b.ok")).select(
-        "customer_id", "seq", F.lit("change").alias("kind"), F.col("b.first_name").alias("firstname"),
-        F.col("b.last_name").alias("lastname"), F.col("b.address").alias("address"), F.col("b.phone").alias("phone"),
-        F.col("b.email").alias("email"), F.col("received_at").alias("updated_at"))
-    shoppers = _apply_keyed_changes(shoppers_all, "customer_id", "__created", customer_edits, edit_cols,
-                                    patch=False).drop("__created")
-
-    hires = people.add_employees(t.staff, requests_for(api, "POST", "/admin/Next_EmployeeID"))
-    staff_all = t.staff.withColumn("__created", F.lit(_NEVER).cast("bigint")).unionByName(
-        hires.select(*people.ROSTER_COLUMNS[:-1], F.lit(None).cast("timestamp").alias("updated_at"),
-                     F.col("seq").alias("__created")))
-    staff_cols = ["name", "address", "phone", "email", "updated_at"]
-    staff_edits = jb.decoded(requests_for(api, "PUT", "/admin/Employee/:emp_id"), people.EMPLOYEE_EDIT_FIELDS).select(
-        F.col("path_key").alias("employee_id"), "seq", "received_at", "b").where(F.col("b.ok")).select(
-        "employee_id", "seq", F.lit("change").alias("kind"), *[F.col(f"b.{c}").alias(c) for c in staff_cols[:-1]],
-        F.col("received_at").alias("updated_at"))
-    staff = _apply_keyed_changes(staff_all, "employee_id", "__created", staff_edits, staff_cols,
-                                 patch=False).drop("__created")
+        F.col("received_at").alias("sale_date"), F.col("received_at").alias("created_at"), F.col("seq").alias("created"))
+    pos_sales, sale_outcomes = changed_sales(there_before(t.pos_sales).unionByName(new_sales), api)
+
+    shoppers, customer_outcomes = changed_customers(t.shoppers, api)
+    staff, employee_outcomes = changed_employees(t.staff, api)
+
+    till = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit(pos.REJECTED)).alias("outcome")
+    from_log = [catalog_outcomes.where("kind != 'upload'"), order_outcomes, sale_outcomes, customer_outcomes, employee_outcomes]
+    by_source = [("carts", verdicts), ("sale_requests", decisions.where("not forced").select("seq", till)),
+                 ("product_feed", catalog_outcomes.where("kind = 'upload'")), *[("api_requests", part) for part in from_log]]
+    outcomes = reduce(DataFrame.unionByName, [part.select(F.lit(name).alias("source"), "seq", "outcome") for name, part in by_source])
 
     return {
         "products": products, "stock": stock, "web_orders": web_orders,
         "order_lines": t.order_lines.unionByName(new_lines), "pos_sales": pos_sales,
-        "shoppers": shoppers, "staff": staff,
+        "shoppers": shoppers, "staff": staff, "outcomes": outcomes,
     }
 
 
+def request_outcomes_query(spark: SparkSession, root: str) -> DataFrame:
+    """What the shop did with every logged change, cart, sale request and feed upload, and why."""
+    return apply_request_log(spark, root)["outcomes"]
+
+
 def apply_request_log_query(spark: SparkSession, root: str) -> DataFrame:
     """Row counts and a few totals of every table after the replay."""
     tables = apply_request_log(spark, root)
@@ -262,8 +227,6 @@ def apply_request_log_query(spark: SparkSession, root: str) -> DataFrame:
         df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"), measures[name].cast("decimal(38,2)").alias("measure"))
         .select(F.lit(name).alias("table"), "rows", "measure")
         for name, df in tables.items()
+        if name in measures
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)

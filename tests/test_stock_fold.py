@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from bazaar.operators import pos
 from bazaar.operators.inventory import combined_stock_replay
@@ -62,9 +64,9 @@ def _brute_admit(requests: pd.DataFrame, stock: pd.DataFrame) -> dict[int, tuple
     return out
 
 
-def _check_admission(spark, root, partitions=None):
+def _check_admission(spark, root, **options):
     t = ShopTables(spark, root)
-    outcomes, closing = pos.admit_sales(t.sale_requests, t.stock, partitions=partitions)
+    outcomes, closing = pos.admit_sales(t.sale_requests, t.stock, **options)
     got = {r["seq"]: (r["outcome"], r["balance_after"]) for r in outcomes.collect()}
     want = _brute_admit(t.sale_requests.toPandas(), t.stock.toPandas())
     assert got == want
@@ -87,6 +89,28 @@ def test_admit_sales_carries_balances_across_small_batches(spark, sf0001):
         spark.conf.set(key, before)
 
 
+def test_blocks_of_a_product_equal_one_pass(spark, sf0001, sf001):
+    _check_admission(spark, sf0001, block_rows=20)
+    _check_admission(spark, sf001, block_rows=300)
+
+
+@pytest.mark.parametrize("opening, most", [(30, 5), (4000, 9), (-3, 4), (200, 50)])
+def test_a_hot_product_is_spread_over_tasks(spark, opening, most):
+    """One SKU on a third of the rows, most of them in one burst; the requests are made up for the test."""
+    rng = np.random.default_rng(abs(opening))
+    requests = pd.DataFrame({"seq": np.sort(rng.choice(10**15, 3000, replace=False)), "received_at": pd.Timestamp("2025-01-01"),
+                             "product_id": [f"P{i}" for i in rng.integers(0, 40, 3000)], "quantity": rng.integers(-3, most, 3000)})
+    requests.loc[1000:1999, "product_id"] = "HOT"
+    requests = pd.concat([requests, requests[::50]])
+    stock = pd.DataFrame({"product_id": ["HOT", "P1", "P2"], "quantity": [opening, 5, 0], "updated_at": pd.Timestamp("2025-01-01")})
+    outcomes, closing = pos.admit_sales(spark.createDataFrame(requests), spark.createDataFrame(stock), block_rows=100, save=True)
+    rows = outcomes.withColumn("task", F.spark_partition_id()).collect()
+    assert {r["seq"]: (r["outcome"], r["balance_after"]) for r in rows} == _brute_admit(requests, stock)
+    assert len({r["task"] for r in rows if r["product_id"] == "HOT"}) > 3
+    last = max((r for r in rows if r["product_id"] == "HOT"), key=lambda r: r["seq"])
+    assert closing.where("product_id = 'HOT'").first()["quantity"] == last["balance_after"]
+
+
 def test_admit_sales_on_odd_rows(spark):
     import os
 
@@ -114,8 +138,6 @@ def test_combined_replay_without_carts_equals_admission(spark, sf0001):
 
 
 def test_split_batches_equal_one_pass(spark, sf0001):
-    from pyspark.sql import functions as F
-
     t = ShopTables(spark, sf0001)
     requests = t.sale_requests
     middle = requests.approxQuantile("seq", [0.4], 0.0)[0]
