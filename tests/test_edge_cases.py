@@ -74,12 +74,19 @@ def test_streams_read_tables_written_as_folders(spark, sf0001, scratch_dir):
     assert rows.count()
 
 
-def test_balances_follow_batches_not_request_numbers(spark, scratch_dir):
-    schema = "seq bigint, product_id string, balance_after bigint"
-    for batch, row in enumerate([(9, "A", 5), (3, "A", 2)]):  # the second request arrives late
-        spark.createDataFrame([row], schema).write.parquet(os.path.join(scratch_dir, "decisions", f"batch_id={batch}"))
-    stock = spark.createDataFrame([("A", 7, dt.datetime(2026, 1, 1))], "product_id string, quantity bigint, updated_at timestamp")
-    assert [r["quantity"] for r in pos_stream.current_balances(spark, scratch_dir, stock).collect()] == [2]
+def test_balances_follow_batches_not_request_numbers(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(pos_stream, "SNAPSHOT_EVERY", 2)
+    source, output, checkpoint = (os.path.join(scratch_dir, name) for name in ("source", "out", "checkpoint"))
+    stock = spark.createDataFrame([("A", 7, dt.datetime(2026, 1, 1)), ("B", 1, dt.datetime(2026, 1, 1))],
+                                  "product_id string, quantity bigint, updated_at timestamp")
+    # The second request arrives late; the stream stops and goes on after each one.
+    for seq, product, quantity in [(9, "A", 2), (3, "A", 3), (11, "B", 1), (12, "A", 2), (10, "A", 1), (12, "A", 2)]:
+        row = spark.createDataFrame([(seq, product, quantity)], "seq bigint, product_id string, quantity bigint")
+        row.write.mode("append").parquet(source)
+        pos_stream.run_admit_sales_stream(spark, source, stock, output, checkpoint)
+    after = {r["seq"]: r["balance_after"] for r in pos_stream.decisions_table(spark, output).collect()}
+    assert after == {9: 5, 3: 2, 11: 0, 12: 0, 10: 0}
+    assert dict(pos_stream.current_balances(spark, output, stock).collect()) == {"A": 0, "B": 0}
 
 
 def test_jobs_refuse_to_write_over_their_source(spark, sf0001):
