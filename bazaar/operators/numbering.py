@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from bazaar.session import checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
+#: Numbers of one block; spans of this length or more are looked up by block.
+BLOCK = 1 << 16
 
 
 def number_rows(df: DataFrame, order: list[Column], out: str = "rank", partitions: int | None = None) -> DataFrame:
@@ -63,3 +65,21 @@ def top_rows(df: DataFrame, order: list[Column], limit: int, out: str = "rank",
         page = page.offset(offset)
     page = page.limit(limit)
     return page.withColumn(out, F.row_number().over(Window.orderBy(*order)) + F.lit(offset))
+
+
+def rows_between(asked: DataFrame, numbered: DataFrame, on: list[str] | None = None, number: str = "rank") -> DataFrame:
+    """Each row of ``asked`` with every numbered row from its ``first`` to its ``last`` number.
+
+    Short spans find their rows by number.  A long one, up to the whole table, lists
+    only the blocks of ``BLOCK`` numbers it touches, so no row holds a list as long as
+    its answer.  Columns ``on`` must match as well; numbers start over for each of their values.
+    """
+    on = on or []
+    within = asked.where(F.col("last") >= F.col("first"))
+    long = F.col("last") - F.col("first") >= BLOCK
+    by_number = within.where(~long).withColumn(number, F.explode(F.sequence("first", "last"))).join(numbered, [*on, number])
+    block = lambda c: F.floor(F.col(c) / BLOCK)
+    touched = within.where(long).withColumn("__block", F.explode(F.sequence(block("first"), block("last"))))
+    by_block = touched.join(numbered.withColumn("__block", block(number)), [*on, "__block"])
+    by_block = by_block.where(F.col(number).between(F.col("first"), F.col("last"))).select(by_number.columns)
+    return by_number.unionByName(by_block).drop("first", "last")

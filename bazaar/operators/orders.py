@@ -16,7 +16,7 @@ from bazaar.functions import json_body as jb
 from bazaar.functions.query_string import query_int, query_param
 from bazaar.operators import changes
 from bazaar.operators.codes import next_id_base
-from bazaar.operators.numbering import number_rows
+from bazaar.operators.numbering import number_rows, rows_between
 from bazaar.operators.stock_fold import opening_balances
 from bazaar.operators.timeline import as_changes
 from bazaar.session import checkpoint_dir
@@ -413,45 +413,25 @@ def order_list_requests(requests: DataFrame) -> DataFrame:
     return parsed.withColumn("failed", (F.col("limit") < 0) | (F.col("offset") < 0))
 
 
-def _positions(first: Column, last: Column) -> Column:
-    """Positions ``first..last`` as an array; empty when ``last < first``."""
-    return F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
-
-
 def order_list_replay(web_orders: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each logged order-list request with its page of order ids, highest first.
 
     Orders are numbered once, globally and per user, with the distributed
-    numbering (no single-partition window).  Each request is expanded into
-    the positions it asks for, capped at the number of orders that exist,
-    and joined to the numbered orders on position, so the work is
-    proportional to the rows returned.
+    numbering (no single-partition window), and each request is joined to the
+    numbers of its page, so the work is proportional to the rows returned.
     """
     parsed = order_list_requests(requests).where(~F.col("failed"))
+    page = lambda count: [(F.col("offset") + 1).alias("first"), F.least(F.col("offset") + F.col("limit"), count).alias("last")]
     ids = web_orders.select("id", "user_id")
     everyone = number_rows(ids.select("id"), [F.col("id").desc()], "rank")
-    total = everyone.count()
-    wanted_all = parsed.where(F.col("user_id") == "").select(
-        "seq", "offset",
-        F.explode(_positions(F.col("offset") + 1, F.least(F.col("offset") + F.col("limit"), F.lit(total)))).alias("rank"),
-    )
-    page_all = wanted_all.join(everyone, "rank").select(
-        "seq", (F.col("rank") - F.col("offset")).cast("bigint").alias("position"), "id"
-    )
+    asked = parsed.where("user_id = ''").select("seq", "offset", *page(F.lit(everyone.count())))
+    of_all = rows_between(asked, everyone)
 
-    filtered = parsed.where(F.col("user_id") != "")
-    users = filtered.select("user_id").distinct()
-    theirs = ids.join(users, "user_id", "left_semi")
+    filtered = parsed.where("user_id != ''")
+    theirs = ids.join(filtered.select("user_id").distinct(), "user_id", "left_semi")
     numbered = number_rows(theirs, [F.col("user_id").asc(), F.col("id").desc()], "rank")
-    starts = numbered.groupBy("user_id").agg(F.min("rank").alias("__start"), F.count(F.lit(1)).alias("__n"))
-    within = numbered.join(starts, "user_id").select(
-        "user_id", "id", (F.col("rank") - F.col("__start") + 1).alias("rank")
-    )
-    wanted = filtered.join(starts, "user_id").select(
-        "seq", "user_id", "offset",
-        F.explode(_positions(F.col("offset") + 1, F.least(F.col("offset") + F.col("limit"), F.col("__n")))).alias("rank"),
-    )
-    page_user = wanted.join(within, ["user_id", "rank"]).select(
-        "seq", (F.col("rank") - F.col("offset")).cast("bigint").alias("position"), "id"
-    )
-    return page_all.unionByName(page_user)
+    starts = numbered.groupBy("user_id").agg(F.min("rank").alias("start"), F.count("*").alias("n"))
+    own = numbered.join(starts, "user_id").select("user_id", "id", (F.col("rank") - F.col("start") + 1).alias("rank"))
+    asked = filtered.join(starts, "user_id").select("seq", "user_id", "offset", *page(F.col("n")))
+    of_user = rows_between(asked, own, ["user_id"])
+    return of_all.unionByName(of_user.select(of_all.columns)).select("seq", (F.col("rank") - F.col("offset")).cast("bigint").alias("position"), "id")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from bazaar.operators.catalog import SOLD_STATUSES, counted_lines
-from bazaar.operators.numbering import number_rows
+from bazaar.operators.numbering import number_rows, rows_between
+from bazaar.session import checkpoint_dir
 
 
 def _midnight(day: date) -> datetime:
@@ -38,35 +39,30 @@ def best_sellers_daily(
 
     For day D the ranking counts lines of sold orders created at or after
     ``D - days`` (no upper bound) and ranks every product by units, then
-    latest update (NULL first), then id.  Lines are summed per product and
-    order day once; each daily sum feeds the (at most ``n_days``) target days
-    whose window contains it.  Unsold products only fill a day's list when
+    latest update (NULL first), then id.  Unsold products only fill a day's list when
     fewer than ``limit`` products sold, and then they come from the
     catalog-wide top ``limit`` by update time.
     """
     first_day = end - timedelta(days=n_days - 1)
     cutoff = _midnight(first_day) - timedelta(days=days)
     orders = web_orders.where(F.col("status").isin(*SOLD_STATUSES) & (F.col("created_at") >= F.lit(cutoff))).select(
-        F.col("id").alias("order_id"), F.to_date("created_at").alias("order_day"),
-        F.col("created_at").alias("order_at"),
+        F.col("id").alias("order_id"), F.to_date("created_at").alias("order_day")
     )
     lines = order_lines.select("order_id", "product_id", "quantity").join(orders, "order_id")
-    per_day = lines.groupBy("product_id", "order_day").agg(F.sum("quantity").alias("units"))
-    # An order of day d (at or after midnight) counts for target day D when
-    # d >= D - days, i.e. D <= d + days.
-    target_first = F.lit(first_day)
-    target_last = F.least(F.lit(end), F.date_add("order_day", days))
-    spread = per_day.select(
-        "product_id", "units",
-        F.explode(
-            F.when(target_last >= target_first, F.sequence(target_first, target_last)).otherwise(F.array().cast("array<date>"))
-        ).alias("day"),
-    )
-    sold = spread.groupBy("day", "product_id").agg(F.sum("units").cast("bigint").alias("sold_in_range"))
+    ranked_days = [first_day + timedelta(days=i) for i in range(n_days)]
+    # One sum for each ranked day, all in the same pass: a product is shuffled once, not once a day.
+    sums = [F.sum(F.when(F.col("order_day") >= F.lit(day - timedelta(days=days)), F.col("quantity"))) for day in ranked_days]
+    by_product = lines.groupBy("product_id").agg(F.array(*sums).alias("units"))
+    sold = by_product.select("product_id", F.posexplode("units").alias("at", "sold_in_range")).where("sold_in_range is not null")
+    sold = sold.select("product_id", F.date_add(F.lit(first_day), F.col("at")).alias("day"), F.col("sold_in_range").cast("bigint").alias("sold_in_range"))
     catalog = products.select("product_id", "id", "updated_at")
     sold = sold.join(catalog, "product_id")
     recent_order = [F.col("updated_at").desc_nulls_first(), F.col("id").desc()]
     # Every day gets the same filler: at most ``limit`` products, or the whole catalog without a limit.
+    by_day = Window.partitionBy("day").orderBy(F.col("sold_in_range").desc(), *recent_order)
+    if limit > 0:
+        # Each task passes on its own best of every day, never the whole catalog.
+        sold = sold.withColumn("rank", F.row_number().over(by_day)).where(F.col("rank") <= limit).drop("rank")
     filler = catalog.orderBy(*recent_order).limit(limit) if limit > 0 else catalog
     filler_rows = filler.select(
         "product_id", "id", "updated_at", F.lit(0).cast("bigint").alias("sold_in_range"),
@@ -75,10 +71,7 @@ def best_sellers_daily(
     candidates = sold.unionByName(filler_rows).groupBy("day", "product_id", "id", "updated_at").agg(
         F.max("sold_in_range").alias("sold_in_range")
     )
-    rank = F.row_number().over(
-        Window.partitionBy("day").orderBy(F.col("sold_in_range").desc(), *recent_order)
-    )
-    ranked = candidates.withColumn("rank", rank)
+    ranked = candidates.withColumn("rank", F.row_number().over(by_day))
     if limit > 0:
         ranked = ranked.where(F.col("rank") <= limit)
     return ranked.select("day", F.col("rank").cast("bigint"), "product_id", "sold_in_range")
@@ -121,7 +114,9 @@ def approx_best_sellers(
             yield pd.DataFrame({"product_id": totals.index.astype(str), "units": totals.to_numpy(dtype="int64")})
 
     partial = lines.mapInPandas(summarise, SUMMARY_SCHEMA)
-    merged = partial.groupBy("product_id").agg(F.sum("units").alias("units"))
+    # Saved, as both steps below must see the same summary: row order could change it.
+    checkpoint_dir(lines.sparkSession)
+    merged = partial.groupBy("product_id").agg(F.sum("units").alias("units")).checkpoint()
     # The merged table has at most partitions x capacity rows; its
     # (capacity+1)-th largest count is the final truncation threshold.
     nth = merged.orderBy(F.col("units").desc(), F.col("product_id")).offset(capacity).limit(1).collect()
@@ -134,10 +129,10 @@ def approx_best_sellers(
     )
 
 
-def _positions(last: "F.Column") -> "F.Column":
-    return F.when(last >= 1, F.sequence(F.lit(1).cast("bigint"), last.cast("bigint"))).otherwise(
-        F.array().cast("array<bigint>")
-    )
+def _first_rows(requests: DataFrame, total: int) -> DataFrame:
+    """The numbers each request asks for: the first ``limit``, or all ``total`` for a limit of 0 or less."""
+    last = F.when(F.col("limit") > 0, F.least("limit", F.lit(total))).otherwise(F.lit(total)).cast("bigint")
+    return requests.select("seq", F.lit(1).cast("bigint").alias("first"), last.alias("last"))
 
 
 def best_sellers_as_of_requests(
@@ -166,6 +161,11 @@ def best_sellers_as_of_requests(
         "seq", "limit", (F.col("as_of") - F.make_dt_interval(F.col("days"))).alias("cutoff")
     ).withColumn("cut_day", F.to_date("cutoff"))
     first_day = asks.agg(F.min("cut_day").alias("d")).first()["d"]
+    first_sale = daily.agg(F.min("day").alias("d")).first()["d"]
+    if first_day is not None and first_sale is not None:
+        # However far back a request looks, there is nothing before the first sale.
+        first_day = max(first_day, first_sale - timedelta(days=1))
+        asks = asks.withColumn("cut_day", F.greatest("cut_day", F.lit(first_day)))
     if first_day is None:
         return requests.sparkSession.createDataFrame([], "seq bigint, rank bigint, product_id string, sold_in_range bigint")
 
@@ -194,12 +194,7 @@ def best_sellers_as_of_requests(
     catalog = products.select("product_id", "id", "updated_at")
     ordered = number_rows(catalog, recent, "pos")
     total = ordered.count()
-    wanted = asks.select(
-        "seq", "limit",
-        F.explode(_positions(F.when(F.col("limit") > 0, F.least(F.col("limit"), F.lit(total))).otherwise(F.lit(total))))
-        .alias("pos"),
-    )
-    filler = wanted.join(ordered, "pos").select("seq", "product_id", F.lit(0).alias("sold_in_range"))
+    filler = rows_between(_first_rows(asks, total), ordered, number="pos").select("seq", "product_id", F.lit(0).alias("sold_in_range"))
     candidates = sold.join(catalog.select("product_id"), "product_id", "left_semi").unionByName(filler).groupBy(
         "seq", "product_id"
     ).agg(F.max("sold_in_range").cast("bigint").alias("sold_in_range"))
@@ -216,11 +211,6 @@ def curated_for_requests(products: DataFrame, requests: DataFrame) -> DataFrame:
     popular = products.where(F.col("popular")).select("product_id", "id", "updated_at")
     ordered = number_rows(popular, [F.col("updated_at").desc_nulls_first(), F.col("id").desc()], "rank")
     total = ordered.count()
-    wanted = requests.select(
-        "seq",
-        F.explode(_positions(F.when(F.col("limit") > 0, F.least(F.col("limit"), F.lit(total))).otherwise(F.lit(total))))
-        .alias("rank"),
-    )
-    return wanted.join(ordered, "rank").select(
+    return rows_between(_first_rows(requests, total), ordered).select(
         "seq", F.col("rank").cast("bigint"), "product_id", F.lit(0).cast("bigint").alias("sold_in_range")
     )

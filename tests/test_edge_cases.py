@@ -50,6 +50,11 @@ def test_secrets_leave_rejected_bodies(spark):
     assert not any("hunt" in b for b in left) and left[3] == bodies[3]
 
 
+def test_a_newline_makes_no_integer(spark, sf0001):
+    asked = spark.createDataFrame([(1, "limit=5%0A"), (2, "limit=5")], "seq bigint, query string")
+    assert {r["seq"] for r in orders.order_list_replay(ShopTables(spark, sf0001).web_orders, asked).collect()} == {2}
+
+
 def test_huge_pages_of_orders_are_empty(spark, sf0001):
     rows = [(1, f"limit={2**63 - 1}&offset=5"), (2, f"limit=3&offset={2**63 - 1}")]
     asked = spark.createDataFrame(rows, "seq bigint, query string")

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from bazaar.operators import numbering
 from bazaar.operators.numbering import number_rows, top_rows
 
 
@@ -29,3 +30,13 @@ def test_top_rows_pages(spark):
         (21 + i, 29 - i) for i in range(10)]
     everything = top_rows(df, [F.col("id").asc()], 0, out="position")
     assert sorted((r["position"], r["id"]) for r in everything.collect()) == [(i + 1, i) for i in range(50)]
+
+
+def test_spans_of_any_length(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "BLOCK", 8)
+    numbered = spark.range(100).selectExpr("id + 1 as rank", "id * 2 as value", "'u' as user")
+    spans = [(1, 1, 100, "u"), (2, 5, 12, "u"), (3, 7, 15, "u"), (4, 9, 8, "u"), (5, 99, 99, "u"), (6, 1, 50, "other")]
+    asked = spark.createDataFrame(spans, "seq int, first bigint, last bigint, user string")
+    rows = numbering.rows_between(asked, numbered, ["user"]).collect()
+    want = [(seq, rank, 2 * rank - 2) for seq, first, last, user in spans if user == "u" for rank in range(first, last + 1)]
+    assert sorted((r["seq"], r["rank"], r["value"]) for r in rows) == want
