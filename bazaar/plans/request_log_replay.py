@@ -36,6 +36,7 @@ from bazaar.operators.timeline import BEFORE_ALL, apply_changes, there_before
 from bazaar.plans.order_queries import ORDER_KEY_ROUTES
 from bazaar.plans.people_queries import CUSTOMER_EDIT_ROUTES
 from bazaar.plans.replays import apply_catalog_changes, catalog_events
+from bazaar.session import checkpoint_dir
 from bazaar.sources.requests import requests_for
 from bazaar.sources.tables import ShopTables
 
@@ -152,7 +153,9 @@ def apply_request_log(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     # Checkout against the catalog of the moment, and the shared stock fold.
     intervals = catalog_intervals(t.products, t.product_feed, api)
     catalog_lines = _lines_as_of(t.carts, intervals)
-    verdicts, judged_lines = orders.judge_carts(t.carts, catalog_lines=catalog_lines)
+    # Orders, lines, stock and outcomes all derive from the verdicts, so these are saved first.
+    checkpoint_dir(spark)
+    verdicts, judged_lines = (df.checkpoint() for df in orders.judge_carts(t.carts, catalog_lines=catalog_lines.checkpoint()))
     accepted, lines = orders.priced_accepted(verdicts, judged_lines)
     cart_events = lines.select("product_id", "seq", F.col("line").alias("sub"), "quantity", F.lit(True).alias("forced"))
     requests = pos.distinct_requests(t.sale_requests)
