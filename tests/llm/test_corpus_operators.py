@@ -277,6 +277,14 @@ def test_lines_of_one_fingerprint_are_all_compared(spark):
     assert dict(similar_lines.repeated_lines(table).collect()) == {i: [5] for i in range(len(firsts))}
 
 
+def test_lines_that_share_only_a_very_common_phrase_are_compared(spark):
+    # Made-up words; of the near-copies' words in a row, their sketches may have only "one two" in common.
+    ends = [chr(97 + i // 26) + chr(97 + i % 26) for i in range(400)]
+    lines = [f"one two a{end} b{end} c{end}" for end in ends] + ["one two lclajo kljfem omdeij", "one two eecegp kljfem omdeij"]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    assert dict(similar_lines.repeated_lines(table).collect()) == {401: [0]}
+
+
 def test_toxicity_learns_words_and_finds_sentences(spark, docs, empty):
     def text(i):
         return f"{_prose(i, 30)}. {_prose(i + 9000, 10)} {'grumbo' if i % 4 == 0 else 'fine'} end. {_prose(i + 99, 9)}"
