@@ -285,6 +285,12 @@ def test_lines_that_share_only_a_very_common_phrase_are_compared(spark):
     assert dict(similar_lines.repeated_lines(table).collect()) == {401: [0]}
 
 
+def test_lines_of_a_row_that_comes_twice_are_listed_once(spark):
+    rows = [(1, "first line"), (2, "other words\nFirst line"), (2, "other words\nFirst line")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert dict(similar_lines.repeated_lines(table).collect()) == {2: [1]}
+
+
 def test_toxicity_learns_words_and_finds_sentences(spark, docs, empty):
     def text(i):
         return f"{_prose(i, 30)}. {_prose(i + 9000, 10)} {'grumbo' if i % 4 == 0 else 'fine'} end. {_prose(i + 99, 9)}"
