@@ -135,39 +135,73 @@ def _first_rows(requests: DataFrame, total: int) -> DataFrame:
     return requests.select("seq", F.lit(1).cast("bigint").alias("first"), last.alias("last"))
 
 
-def best_sellers_as_of_requests(
-    products: DataFrame, web_orders: DataFrame, order_lines: DataFrame, requests: DataFrame
-) -> DataFrame:
-    """Best sellers for many requests, each as of its own instant and look-back.
+#: Widths, in seconds, of the blocks of time in which products are ranked; each divides the next.
+BLOCKS = [1, 60, 3_600, 86_400, 30 * 86_400]
+#: Longer lists, up to the whole catalog, are ranked from the sums of all products.
+SHORT_LIST = 1_000
 
-    ``requests`` has ``seq``, ``as_of`` (timestamp), ``days`` and ``limit``
-    (0 or less: every product).  Sold units per product are summed per order
-    day once, and turned into per-product suffix sums over days (a product
+
+def _best_sold(sales: DataFrame, ordered: DataFrame, asks: DataFrame) -> DataFrame:
+    """``seq, product_id, sold_in_range`` of sold products, with all that can be among a request's first ``limit``.
+
+    At each of its sales a product has a sum: what it sold from then on.  A request
+    needs the sum at every product's first sale after its cut-off.  These lie in
+    the cut-off's own second, in later seconds of that minute, later minutes of that
+    hour, and so on.  Sums only grow towards the past, so a product that ``limit`` others
+    surpass within one of these blocks can't be on the list, and a request reads only the best of
+    each block.  Products with a negative sale are the exception, and are never left out.
+    """
+    newest_first = Window.partitionBy("product_id").orderBy(F.col("at").desc())
+    sums = sales.select(
+        "product_id", "at", F.sum("q").over(newest_first).alias("units"), F.lead("at").over(newest_first).alias("before"),
+        (F.min("q").over(Window.partitionBy("product_id")) < 0).alias("returned"),
+    ).join(ordered.select("product_id", "pos"), "product_id")
+    block = lambda at, width: F.floor(F.unix_seconds(at) / width)
+    levels = [F.struct(F.lit(i).alias("level"), block("at", width).alias("block"), block("before", width).alias("before"))
+              for i, width in enumerate(BLOCKS)]
+    firsts = sums.select("product_id", "pos", "at", "units", "returned", F.explode(F.array(*levels)).alias("in")).where(
+        "in.before IS NULL OR in.before < in.block"
+    ).select("product_id", "pos", "at", "units", "returned", "in.level", "in.block")
+    best_first = Window.partitionBy("level", "block").orderBy(F.col("units").desc(), "pos")
+    most = asks.agg(F.max("limit").alias("n")).first()["n"] or 0
+    best = firsts.where("NOT returned").withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= int(most))
+    best = best.unionByName(firsts.where("returned").withColumn("place", F.lit(1)))
+
+    span = sales.agg(F.unix_seconds(F.min("at")).alias("first"), F.unix_seconds(F.max("at")).alias("last")).first()
+    first, last = (span["first"] or 0) - 1, span["last"] or 0
+    asks = asks.withColumn("second", F.greatest(F.unix_seconds("cutoff"), F.lit(first)))
+    later = []
+    for i, width in enumerate(BLOCKS):
+        start, end = F.floor(F.col("second") / width) + 1, F.lit(last // width)
+        if i + 1 < len(BLOCKS):
+            end = F.least(end, (F.floor(F.col("second") / BLOCKS[i + 1]) + 1) * (BLOCKS[i + 1] // width) - 1)
+        later.append(F.struct(F.lit(i).alias("level"), F.when(start <= end, F.sequence(start, end)).alias("blocks")))
+    wanted = asks.select("seq", "limit", F.explode(F.array(*later)).alias("in")).select(
+        "seq", "limit", "in.level", F.explode("in.blocks").alias("block")
+    )
+    found = wanted.join(best, ["level", "block"]).where("place <= limit").select("seq", "product_id", "at", "units")
+    same_second = asks.join(sums.withColumn("second", F.unix_seconds("at")), "second").where("at >= cutoff")
+    found = found.unionByName(same_second.select("seq", "product_id", "at", "units"))
+    return found.groupBy("seq", "product_id").agg(F.min_by("units", "at").alias("sold_in_range"))
+
+
+def _all_sold(sales: DataFrame, asks: DataFrame) -> DataFrame:
+    """``seq, product_id, sold_in_range`` of every product sold since each request's cut-off.
+
+    Sales are summed per day once, and turned into per-product suffix sums over days (a product
     has at most one row per day, so each window is small).  A request then
     reads, by equi-join on its cut-off day, the suffix after that day plus the
-    exact part of the cut-off day itself.  Unsold products fill each list
-    from one numbered catalog order, joined by position, so the work grows
-    with the rows returned.  One row per returned product: ``seq``, ``rank``,
-    ``product_id``, ``sold_in_range``.
+    exact part of the cut-off day itself.
     """
-    sold_orders = web_orders.where(F.col("status").isin(*SOLD_STATUSES)).select(
-        F.col("id").alias("order_id"), F.col("created_at").alias("at")
-    )
-    lines = order_lines.select("order_id", "product_id", "quantity").join(sold_orders, "order_id")
-    exact = lines.groupBy("product_id", "at").agg(F.sum("quantity").alias("q")).withColumn("day", F.to_date("at"))
+    exact = sales.withColumn("day", F.to_date("at"))
     daily = exact.groupBy("product_id", "day").agg(F.sum("q").alias("q"))
-
-    asks = requests.select(
-        "seq", "limit", (F.col("as_of") - F.make_dt_interval(F.col("days"))).alias("cutoff")
-    ).withColumn("cut_day", F.to_date("cutoff"))
+    asks = asks.withColumn("cut_day", F.to_date("cutoff"))
     first_day = asks.agg(F.min("cut_day").alias("d")).first()["d"]
     first_sale = daily.agg(F.min("day").alias("d")).first()["d"]
-    if first_day is not None and first_sale is not None:
+    if first_sale is not None:
         # However far back a request looks, there is nothing before the first sale.
         first_day = max(first_day, first_sale - timedelta(days=1))
         asks = asks.withColumn("cut_day", F.greatest("cut_day", F.lit(first_day)))
-    if first_day is None:
-        return requests.sparkSession.createDataFrame([], "seq bigint, rank bigint, product_id string, sold_in_range bigint")
 
     # Dense per-product days from the first day any request looks after, to the
     # product's last sale day, each with the units sold on or after that day.
@@ -186,14 +220,38 @@ def best_sellers_as_of_requests(
     same_day = asks.join(exact.withColumnRenamed("day", "cut_day"), "cut_day").where(
         F.col("at") >= F.col("cutoff")
     ).select("seq", "product_id", F.col("q").alias("units"))
-    sold = later.unionByName(same_day).groupBy("seq", "product_id").agg(F.sum("units").alias("sold_in_range")).where(
-        F.col("sold_in_range") > 0
+    return later.unionByName(same_day).groupBy("seq", "product_id").agg(F.sum("units").alias("sold_in_range"))
+
+
+def best_sellers_as_of_requests(
+    products: DataFrame, web_orders: DataFrame, order_lines: DataFrame, requests: DataFrame
+) -> DataFrame:
+    """Best sellers for many requests, each as of its own instant and look-back.
+
+    ``requests`` has ``seq``, ``as_of`` (timestamp), ``days`` and ``limit``
+    (0 or less: every product).  Unsold products fill each list
+    from one numbered catalog order, joined by position, so the work grows
+    with the rows returned.  One row per returned product: ``seq``, ``rank``,
+    ``product_id``, ``sold_in_range``.
+    """
+    sold_orders = web_orders.where(F.col("status").isin(*SOLD_STATUSES)).select(
+        F.col("id").alias("order_id"), F.col("created_at").alias("at")
     )
+    lines = order_lines.select("order_id", "product_id", "quantity").join(sold_orders, "order_id")
+    sales = lines.groupBy("product_id", "at").agg(F.sum("quantity").alias("q"))
 
     recent = [F.col("updated_at").desc_nulls_first(), F.col("id").desc()]
     catalog = products.select("product_id", "id", "updated_at")
     ordered = number_rows(catalog, recent, "pos")
     total = ordered.count()
+
+    asks = requests.select("seq", "limit", (F.col("as_of") - F.make_dt_interval(F.col("days"))).alias("cutoff"))
+    short = F.col("limit").between(1, SHORT_LIST)
+    sold = _best_sold(sales, ordered, asks.where(short))
+    if not asks.where(~short).isEmpty():
+        sold = sold.unionByName(_all_sold(sales, asks.where(~short)))
+    sold = sold.where(F.col("sold_in_range") > 0)
+
     filler = rows_between(_first_rows(asks, total), ordered, number="pos").select("seq", "product_id", F.lit(0).alias("sold_in_range"))
     candidates = sold.join(catalog.select("product_id"), "product_id", "left_semi").unionByName(filler).groupBy(
         "seq", "product_id"
