@@ -285,6 +285,26 @@ def test_lines_that_share_only_a_very_common_phrase_are_compared(spark):
     assert dict(similar_lines.repeated_lines(table).collect()) == {401: [0]}
 
 
+def test_lines_that_differ_in_order_only_make_no_table_of_pairs(spark, monkeypatch):
+    # One long phrase, then the same words in ever new order: too far apart, but no count of words tells.
+    rng = random.Random(3)
+    phrase, rest = _prose(41, 40), [f"end{chr(97 + i)}" for i in range(20)]
+    lines = [f"{phrase} {' '.join(rng.sample(rest, len(rest)))}" for _ in range(120)]
+    near = lines[7].replace(phrase.split()[3], "other", 1)
+    written = []
+
+    def counted(df, label):
+        table = saved(df, label)
+        written.append(table.count())
+        return table
+
+    saved = similar_lines.saved
+    monkeypatch.setattr(similar_lines, "saved", counted)
+    table = spark.createDataFrame(list(enumerate([*lines, near])), "doc_id bigint, text string")
+    assert dict(similar_lines.repeated_lines(table).collect()) == {120: [0]}
+    assert max(written) <= len(similar_lines.SEEDS) * (len(lines) + 1)
+
+
 def test_lines_of_a_row_that_comes_twice_are_listed_once(spark):
     rows = [(1, "first line"), (2, "other words\nFirst line"), (2, "other words\nFirst line")]
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
