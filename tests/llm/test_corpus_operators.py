@@ -288,7 +288,7 @@ def test_lines_that_share_only_a_very_common_phrase_are_compared(spark):
 def test_lines_that_differ_in_order_only_make_no_table_of_pairs(spark, monkeypatch):
     # One long phrase, then the same words in ever new order: too far apart, but no count of words tells.
     rng = random.Random(3)
-    phrase, rest = _prose(41, 40), [f"end{chr(97 + i)}" for i in range(20)]
+    phrase, rest = _prose(41, 25), [f"end{chr(97 + i)}" for i in range(20)]
     lines = [f"{phrase} {' '.join(rng.sample(rest, len(rest)))}" for _ in range(120)]
     near = lines[7].replace(phrase.split()[3], "other", 1)
     written = []
