@@ -302,7 +302,17 @@ def test_lines_that_differ_in_order_only_make_no_table_of_pairs(spark, monkeypat
     monkeypatch.setattr(similar_lines, "saved", counted)
     table = spark.createDataFrame(list(enumerate([*lines, near])), "doc_id bigint, text string")
     assert dict(similar_lines.repeated_lines(table).collect()) == {120: [0]}
-    assert max(written) <= len(similar_lines.SEEDS) * (len(lines) + 1)
+    assert max(written) <= similar_lines._filed(len(lines[0].split()), 2, 0.8) * (len(lines) + 1)
+
+
+def test_no_line_at_the_limit_of_similarity_is_missed(spark):
+    # Made-up words, so that only the two lines of a pair are alike; two of their ten words differ.
+    lines = []
+    for n in range(4000):
+        words = ["".join(chr(97 + int(d)) for d in f"{n:04}{k}") for k in range(10)]
+        lines += [" ".join(words), " ".join(f"{w}x" if k in (3, 6) else w for k, w in enumerate(words))]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    assert {r["doc_id"] for r in similar_lines.repeated_lines(table).collect()} == set(range(1, len(lines), 2))
 
 
 def test_lines_of_a_row_that_comes_twice_are_listed_once(spark):
