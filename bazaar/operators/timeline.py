@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.session import checkpoint_dir
+
 #: Rows that were there before any request.
 BEFORE_ALL = -(1 << 62)
 
@@ -64,6 +66,9 @@ def apply_changes(
     the result doesn't.  A change sets all ``columns`` of every row with its key;
     those listed in ``patch`` keep their value where the change has NULL.
     """
+    # Request bodies are costly to decode, and every step below reads the changes.
+    checkpoint_dir(changes.sparkSession)
+    changes = changes.checkpoint()
     lives = lifetimes(rows, key, changes)
     hits = _in_time(changes.where("kind = 'change' and reason is null"), lives, key, "inner")
     # The last change wins; in patched columns, the last one with a value.

@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from bazaar.operators import orders
 from bazaar.operators.request_log import ROUTES, decode_request_log
 from bazaar.operators.timeline import BEFORE_ALL, apply_changes
 from bazaar.plans import jobs
@@ -123,3 +124,16 @@ def test_no_route_shows_a_password(spark):
     log = spark.createDataFrame(rows, "seq bigint, method string, route string, path_key string, body string")
     decoded = decode_request_log(log.withColumn("received_at", F.current_timestamp())).collect()
     assert len(decoded) == len(rows) and not any("hunter2" in str(r) for r in decoded)
+
+
+def test_request_bodies_are_decoded_once(spark):
+    rows = spark.sql("select 1L id, 'new' status, '' payment_status, '' payment_ref, timestamp'2025-01-01' updated_at, 0L created")
+    # A made-up request.
+    asked = spark.sql("""select 5L seq, timestamp'2025-01-02' received_at, '1' path_key, '{"status": "sent"}' body""")
+    changes = orders.order_changes(asked, asked.where("false"))
+    assert "variant" in changes._jdf.queryExecution().analyzed().toString().lower()
+    changed, outcomes = apply_changes(rows, "id", changes, ["status"], patch=["status"])
+    for table in (changed, outcomes):
+        assert "variant" not in table._jdf.queryExecution().analyzed().toString().lower()
+    assert [r["status"] for r in changed.collect()] == ["sent"]
+    assert [r["outcome"] for r in outcomes.collect()] == ["applied"]
