@@ -148,3 +148,17 @@ def test_split_batches_equal_one_pass(spark, sf0001):
     assert split == {r["seq"]: (r["outcome"], r["balance_after"]) for r in whole.collect()}
     assert {r["product_id"]: r["quantity"] for r in end_stock.collect()} == {
         r["product_id"]: r["quantity"] for r in closing.collect()}
+
+
+def test_long_stretches_fold_like_single_requests():
+    rng = np.random.default_rng(3)
+    quantity, forced = rng.integers(1, 9, 3000), rng.random(3000) < 0.01
+    for opening in (0, 500, 20_000):
+        accepted, after, closing = fold_balance(quantity, forced, opening)
+        parts, balance = [], opening
+        for at in range(0, 3000, 100):
+            *part, balance = fold_balance(quantity[at : at + 100], forced[at : at + 100], balance)
+            parts.append(part)
+        assert closing == balance
+        assert (accepted == np.concatenate([p[0] for p in parts])).all()
+        assert (after == np.concatenate([p[1] for p in parts])).all()
