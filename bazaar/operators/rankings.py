popular_log_replay: drop products far behind before ranking them

Symptom: Answering logged best-seller requests took 884 CPU seconds per GB of input (815 JVM, 50 GC, 19 Python), on 0.02 GB.
Evidence: In a profile, 23 of 40 CPU seconds went into ranking all 418,000 sums of sales at five widths of time and reading them back; only 25,000 of these sums can be on a list of twelve.
Fix: Find for each day what the best products still sell afterwards, and drop earlier sums below that before the ranking. The sums and the parsed requests are saved once instead of being worked out for every step.
Effect: at 1 GB of input CPU 531 -> 386 s, shuffle 0.88 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.21 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 420 -> 152 MB; at 6 GB of input CPU 2129 -> 876 s, shuffle 7.31 -> 2.35 GB, spill 2.84 -> 0.00 GB, read 2.18 -> 1.28 GB, longest task 55 -> 14 s, peak JVM execution memory of a task 1376 -> 604 MB; with hot keys, at 1 GB of input CPU 552 -> 380 s, shuffle 0.75 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.21 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 386 -> 218 MB.

@@ -135,12 +135,33 @@ def _first_rows(requests: DataFrame, total: int) -> DataFrame:
     return requests.select("seq", F.lit(1).cast("bigint").alias("first"), last.alias("last"))
 
 
+DAY = 86_400
 #: Widths, in seconds, of the blocks of time in which products are ranked; each divides the next.
-BLOCKS = [1, 60, 3_600, 86_400, 30 * 86_400]
+BLOCKS = [1, 60, 3_600, DAY, 30 * DAY]
 #: Longer lists, up to the whole catalog, are ranked from the sums of all products.
 SHORT_LIST = 1_000
 
 
+def _could_be_listed(sums: DataFrame, most: int) -> DataFrame:
+    """The rows of ``sums`` that can be among the ``most`` best of some list.
+
+    Once ``most`` products sell ``n`` units or more from some day on, a product that sells fewer from an
+    earlier day on is behind all of them, as their sums only grow towards the past.  Products with a
+    negative sale set no such bar and are never left out.
+    """
+    day = lambda at: F.floor(F.unix_seconds(at) / DAY)
+    dated = sums.withColumn("day", day("at"))
+    # Products that start a day with the same sum are counted together before sums are ranked.
+    starts = dated.where(F.col("before").isNull() | (day("before") < F.col("day"))).groupBy("day", "units").agg(
+        F.count(F.when(~F.col("returned"), 1)).alias("n"))
+    reached = F.sum("n").over(Window.partitionBy("day").orderBy(F.col("units").desc())) >= most
+    by_day = starts.withColumn("reached", reached).groupBy("day").agg(F.max(F.when(F.col("reached"), F.col("units"))).alias("bar"))
+    # One row a day, however much was sold, so this is small enough to sort at once and to broadcast.
+    later = Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bars = by_day.select("day", F.max("bar").over(later).alias("bar"))
+    return dated.join(F.broadcast(bars), "day", "left").where("returned OR bar IS NULL OR units >= bar").drop("day", "bar")
+
+
 def _best_sold(sales: DataFrame, ordered: DataFrame, asks: DataFrame) -> DataFrame:
     """``seq, product_id, sold_in_range`` of sold products, with all that can be among a request's first ``limit``.
 
@@ -152,10 +173,13 @@ def _best_sold(sales: DataFrame, ordered: DataFrame, asks: DataFrame) -> DataFra
     each block.  Products with a negative sale are the exception, and are never left out.
     """
     newest_first = Window.partitionBy("product_id").orderBy(F.col("at").desc())
+    most = int(asks.agg(F.max("limit").alias("n")).first()["n"] or 0)
+    # Saved, as the bar of each day and the rows that reach it are both found from these sums.
     sums = sales.select(
         "product_id", "at", F.sum("q").over(newest_first).alias("units"), F.lead("at").over(newest_first).alias("before"),
         (F.min("q").over(Window.partitionBy("product_id")) < 0).alias("returned"),
-    ).join(ordered.select("product_id", "pos"), "product_id")
+    ).join(ordered.select("product_id", "pos"), "product_id").checkpoint()
+    sums = _could_be_listed(sums, most).checkpoint()
     block = lambda at, width: F.floor(F.unix_seconds(at) / width)
     levels = [F.struct(F.lit(i).alias("level"), block("at", width).alias("block"), block("before", width).alias("before"))
               for i, width in enumerate(BLOCKS)]
@@ -163,11 +187,10 @@ def _best_sold(sales: DataFrame, ordered: DataFrame, asks: DataFrame) -> DataFra
         "in.before IS NULL OR in.before < in.block"
     ).select("product_id", "pos", "at", "units", "returned", "in.level", "in.block")
     best_first = Window.partitionBy("level", "block").orderBy(F.col("units").desc(), "pos")
-    most = asks.agg(F.max("limit").alias("n")).first()["n"] or 0
-    best = firsts.where("NOT returned").withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= int(most))
+    best = firsts.where("NOT returned").withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= most)
     best = best.unionByName(firsts.where("returned").withColumn("place", F.lit(1)))
 
-    span = sales.agg(F.unix_seconds(F.min("at")).alias("first"), F.unix_seconds(F.max("at")).alias("last")).first()
+    span = sums.agg(F.unix_seconds(F.min("at")).alias("first"), F.unix_seconds(F.max("at")).alias("last")).first()
     first, last = (span["first"] or 0) - 1, span["last"] or 0
     asks = asks.withColumn("second", F.greatest(F.unix_seconds("cutoff"), F.lit(first)))
     later = []
@@ -245,7 +268,8 @@ def best_sellers_as_of_requests(
     ordered = number_rows(catalog, recent, "pos")
     total = ordered.count()
 
-    asks = requests.select("seq", "limit", (F.col("as_of") - F.make_dt_interval(F.col("days"))).alias("cutoff"))
+    # Saved, as every step below reads the requests or a few of them.
+    asks = requests.select("seq", "limit", (F.col("as_of") - F.make_dt_interval(F.col("days"))).alias("cutoff")).checkpoint()
     short = F.col("limit").between(1, SHORT_LIST)
     sold = _best_sold(sales, ordered, asks.where(short))
     if not asks.where(~short).isEmpty():
